@@ -8,7 +8,7 @@ fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats import datasets
@@ -29,6 +29,12 @@ from gridstats.plans import reports
 from gridstats.sources import csv as csv_source
 from gridstats.sources import landing
 from gridstats.sources.parquet import readings, scan_parquet as _scan_parquet
+from gridstats.operators import quality
+from gridstats.operators import points as point_ops
+from gridstats.plans import jobs
+from gridstats.session import new_work_dir
+from gridstats.sinks import csv_files
+from gridstats.sinks.point_store import PointStore, export_lines
 
 YEARLY_COLUMNS = ["year", "zone_id", "carbon_mean", "carbon_min", "carbon_max", "cfe_mean", "cfe_min", "cfe_max"]
 
@@ -214,3 +220,181 @@ def fn_to_double(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path", "line_no", F.col("carbon_direct").alias("carbon_text"),
         parse_double("carbon_direct").alias("carbon_direct"),
     )
+
+
+# ---- Reports written as files ----------------------------------------------------
+
+
+
+def _csv_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_source.csv_readings(_lines(spark, data_dir))
+
+
+def yearly_report_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.yearly_report_job(spark, _csv_readings(spark, data_dir), new_work_dir(spark, "yearly-csv"))
+
+
+def yearly_report_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.yearly_report_job(spark, _readings(spark, data_dir), new_work_dir(spark, "yearly-parquet"))
+
+
+def monthly_report_csv_job(spark: SparkSession, data_dir: str, countries=("IT",)) -> DataFrame:
+    return jobs.monthly_report_job(spark, _csv_readings(spark, data_dir), new_work_dir(spark, "monthly-csv"), countries)
+
+
+def monthly_report_parquet_job(spark: SparkSession, data_dir: str, countries=("IT",)) -> DataFrame:
+    return jobs.monthly_report_job(spark, _readings(spark, data_dir), new_work_dir(spark, "monthly-parquet"), countries)
+
+
+def extremes_report_csv_job(spark: SparkSession, data_dir: str, countries=("IT",), k: int = 5) -> DataFrame:
+    return jobs.extremes_report_job(spark, _csv_readings(spark, data_dir), new_work_dir(spark, "extremes-csv"),
+                                    countries, k)
+
+
+def extremes_report_parquet_job(spark: SparkSession, data_dir: str, countries=("IT",), k: int = 5) -> DataFrame:
+    return jobs.extremes_report_job(spark, _readings(spark, data_dir), new_work_dir(spark, "extremes-parquet"),
+                                    countries, k)
+
+
+def yearly_points_job(spark: SparkSession, data_dir: str, year_offset: int = 0) -> DataFrame:
+    store = PointStore(spark, new_work_dir(spark, "point-store"))
+    return jobs.yearly_points_job(spark, _csv_readings(spark, data_dir), store, year_offset)
+
+
+def monthly_points_job(spark: SparkSession, data_dir: str, countries=("IT",)) -> DataFrame:
+    store = PointStore(spark, new_work_dir(spark, "point-store"))
+    return jobs.monthly_points_job(spark, _csv_readings(spark, data_dir), store, countries)
+
+
+def ingest_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "ingest")
+    return jobs.ingest_csv_to_parquet(spark, _lines(spark, data_dir), f"{out}/readings", f"{out}/quarantine",
+                                      f"{out}/skipped")
+
+
+def union_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from gridstats.schema import READINGS_COLUMNS
+
+    csv_rows = _csv_readings(spark, data_dir).select(F.lit("csv").alias("source"), *READINGS_COLUMNS)
+    pq_rows = _readings(spark, data_dir).select(F.lit("parquet").alias("source"), *READINGS_COLUMNS)
+    return csv_rows.unionByName(pq_rows)
+
+
+def write_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    yearly = yearly_stats_by_id(spark, data_dir)
+    lines = yearly.select("year", "zone_id", csv_files.yearly_line(yearly).alias("line"))
+    path = f"{new_work_dir(spark, 'single-csv')}/query1.csv"
+    return csv_files.write_single_csv(spark, lines, path, csv_files.YEARLY_HEADER, ["year", "zone_id"])
+
+
+def write_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    report = reports.yearly_report(_readings(spark, data_dir), "zone_id", per_country=True)
+    lines = report.select("country", "year", "zone_id", csv_files.yearly_line(report).alias("line"))
+    return csv_files.write_per_country(spark, lines, new_work_dir(spark, "per-country"), csv_files.YEARLY_HEADER,
+                                       ["year", "zone_id"])
+
+
+# ---- Ordered views of the reports ------------------------------------------------
+
+def sort_year_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly zone statistics numbered in report order.
+
+    The input is an aggregate, bounded by zones times years, so numbering
+    it in one ordered window is cheap.
+    """
+    yearly = yearly_stats_by_id(spark, data_dir)
+    pos = F.row_number().over(Window.orderBy("year", "zone_id")).cast("int")
+    return yearly.select(pos.alias("position"), *YEARLY_COLUMNS)
+
+
+def sort_month(spark: SparkSession, data_dir: str, countries=("IT",)) -> DataFrame:
+    monthly = monthly_report_parquet(spark, data_dir, countries)
+    pos = F.row_number().over(Window.orderBy("period")).cast("int")
+    return monthly.select(pos.alias("position"), "period", "carbon_mean", "cfe_mean")
+
+
+def preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    report = reports.yearly_report(_readings(spark, data_dir), "zone_id", per_country=True)
+    ranked = top_k(report, "year", n, per=("country",), tie="zone_id")
+    return ranked.select("country", F.col("rank").cast("int").alias("position"), *YEARLY_COLUMNS)
+
+
+# ---- Points ------------------------------------------------------------------------
+
+def yearly_points(spark: SparkSession, data_dir: str, year_offset: int = 0) -> DataFrame:
+    return point_ops.yearly_points(yearly_stats_by_id(spark, data_dir), year_offset)
+
+
+def monthly_points(spark: SparkSession, data_dir: str, countries=("IT",), tagged: bool = False) -> DataFrame:
+    return point_ops.monthly_points(monthly_means(spark, data_dir), countries, tagged)
+
+
+def upsert_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = PointStore(spark, new_work_dir(spark, "point-store"))
+    store.merge(datasets.point_log(spark, data_dir))
+    return store.read()
+
+
+def retain_points(spark: SparkSession, data_dir: str, as_of=None, days: int = 0) -> DataFrame:
+    store = PointStore(spark, new_work_dir(spark, "point-store"))
+    store.merge(datasets.point_log(spark, data_dir))
+    store.expire(F.current_timestamp() if as_of is None else as_of, days)
+    return store.read()
+
+
+def export_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = upsert_points(spark, data_dir)
+    folder = f"{new_work_dir(spark, 'export')}/lines"
+    return export_lines(stored, folder=folder)
+
+
+def point_overwrites_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return point_ops.overwrites_per_batch(datasets.point_log(spark, data_dir))
+
+
+# ---- Delivery quality --------------------------------------------------------------
+
+def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.reading_quality_report(_lines(spark, data_dir))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quarantine_bad_lines(_lines(spark, data_dir))
+
+
+def duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_readings(datasets.parquet_landing(spark, data_dir))
+
+
+def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.conflicting_readings(_readings(spark, data_dir))
+
+
+def zone_hour_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.zone_hour_coverage(_readings(spark, data_dir))
+
+
+def backfilled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.backfilled_readings(datasets.parquet_landing(spark, data_dir))
+
+
+def file_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.file_arrival_lag(datasets.parquet_landing(spark, data_dir), datasets.landing_files(spark, data_dir))
+
+
+def csv_parquet_yearly_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly reports of both landing folders side by side, per country, year and zone."""
+    keys = ["country", "year", "zone_id"]
+    c = reports.yearly_report(_csv_readings(spark, data_dir)).select(
+        *keys, F.lit(True).alias("in_csv"), F.col("carbon_mean").alias("csv_carbon_mean"),
+        F.col("cfe_mean").alias("csv_cfe_mean"))
+    p = reports.yearly_report(_readings(spark, data_dir)).select(
+        *keys, F.lit(True).alias("in_parquet"), F.col("carbon_mean").alias("parquet_carbon_mean"),
+        F.col("cfe_mean").alias("parquet_cfe_mean"))
+    j = c.join(p, keys, "full_outer")
+    return j.select(
+        *keys,
+        F.coalesce("in_csv", F.lit(False)).alias("in_csv"),
+        F.coalesce("in_parquet", F.lit(False)).alias("in_parquet"),
+        "csv_carbon_mean", "parquet_carbon_mean", "csv_cfe_mean", "parquet_cfe_mean",
+    )

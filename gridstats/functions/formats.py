@@ -32,33 +32,48 @@ def csv_line(*fields: Column) -> Column:
     return F.concat_ws(",", *[F.coalesce(f, F.lit("")) for f in fields])
 
 
-def _plain(v: float) -> str | None:
-    """Shortest round-trip decimal text of v, in plain notation with a fraction."""
-    if v != v or v in (float("inf"), float("-inf")):
-        return None
-    r = repr(float(v))
-    if "e" in r or "E" in r:
-        mant, exp = r.lower().split("e")
-        neg = mant.startswith("-")
-        mant = mant.lstrip("-")
-        whole, _, frac = mant.partition(".")
-        digits = (whole + frac).rstrip("0") or "0"
-        point = len(whole) + int(exp)
-        if point <= 0:
-            body = "0." + "0" * (-point) + digits
-        elif point >= len(digits):
-            body = digits + "0" * (point - len(digits)) + ".0"
-        else:
-            body = digits[:point] + "." + digits[point:]
-        r = ("-" if neg else "") + body
-    elif "." not in r:
-        r += ".0"
-    return r
-
-
-@F.pandas_udf(T.StringType())
-def _shortest_decimal(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if pd.isna(v) else _plain(v))
+def _make_plain_decimal():
+    # Defined in a closure so that Python workers receive the function by
+    # value and need no installed copy of this package.
+    def plain_decimal(v: float) -> str | None:
+        """Shortest round-trip decimal text of v, in plain notation with a fraction."""
+        if v != v or v in (float("inf"), float("-inf")):
+            return None
+        r = repr(float(v))
+        if "e" in r:
+            mant, exp = r.split("e")
+            neg = mant.startswith("-")
+            whole, _, frac = mant.lstrip("-").partition(".")
+            digits = (whole + frac).rstrip("0") or "0"
+            point = len(whole) + int(exp)
+            if point <= 0:
+                body = "0." + "0" * (-point) + digits
+            elif point >= len(digits):
+                body = digits + "0" * (point - len(digits)) + ".0"
+            else:
+                body = digits[:point] + "." + digits[point:]
+            r = ("-" if neg else "") + body
+        elif "." not in r:
+            r += ".0"
+        return r
+
+    return plain_decimal
+
+
+plain_decimal = _make_plain_decimal()
+
+
+def _shortest_decimal_udf():
+    # Built in a closure so the function ships to Python workers by value.
+    fmt = plain_decimal
+
+    def format_series(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: None if v is None or v != v else fmt(v))
+
+    return F.pandas_udf(format_series, T.StringType())
+
+
+_shortest_decimal = None
 
 
 def shortest_decimal(x: Column | str) -> Column:
@@ -68,4 +83,7 @@ def shortest_decimal(x: Column | str) -> Column:
     one helper runs in Python over Arrow batches.  NaN, infinities and NULL
     give NULL.
     """
+    global _shortest_decimal
+    if _shortest_decimal is None:
+        _shortest_decimal = _shortest_decimal_udf()
     return _shortest_decimal(_col(x))

@@ -101,14 +101,18 @@ def field_texts(fields: Column) -> list[Column]:
     return [F.nullif(F.get(fields, i), F.lit("")).alias(n) for i, n in enumerate(SHORT_NAMES)]
 
 
-def scan_csv(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
-    """The 11 source fields as text for each data line of an accepted file."""
+def scan_csv(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER, keep_line: bool = False) -> DataFrame:
+    """The 11 source fields as text for each data line of an accepted file.
+
+    With keep_line, the stored line is carried along for quarantine output.
+    """
     df = data_lines(lines, folder).withColumn("_fields", csv_fields(F.col(TEXT)))
     return df.select(
         "file_path",
         "line_no",
         country_or_unknown("file_path").alias("country"),
         *field_texts(F.col("_fields")),
+        *(["line"] if keep_line else []),
     )
 
 
@@ -128,15 +132,16 @@ def typed_fields(df: DataFrame) -> list[Column]:
     return out
 
 
-def parsed_csv(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
+def parsed_csv(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER, keep_line: bool = False) -> DataFrame:
     """Every data line of accepted non-result files, typed; bad times stay as NULL ts."""
-    text = scan_csv(lines, folder).where(~is_result_file("file_path"))
+    text = scan_csv(lines, folder, keep_line).where(~is_result_file("file_path"))
     return text.select(
         "file_path",
         "line_no",
         "country",
         F.year(parse_timestamp(F.col("ts"))).alias("year"),
         *typed_fields(text),
+        *(["line"] if keep_line else []),
     )
 
 
