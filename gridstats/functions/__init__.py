@@ -17,12 +17,14 @@ from gridstats.functions.parse import (
 from gridstats.functions.keys import (
     country_code,
     country_or_unknown,
+    epoch_micros,
     month_key,
     month_key_or_raw,
     month_start,
     month_start_ns,
     year_key,
     year_prefix,
+    utc_instant,
     year_start_ns,
 )
 from gridstats.functions.formats import csv_field, csv_line, fixed6, shortest_decimal
@@ -33,6 +35,7 @@ __all__ = [
     "csv_field",
     "csv_fields",
     "csv_line",
+    "epoch_micros",
     "file_name",
     "finite",
     "fixed6",
@@ -48,6 +51,7 @@ __all__ = [
     "shortest_decimal",
     "strip_bom",
     "strip_cr",
+    "utc_instant",
     "year_key",
     "year_prefix",
     "year_start_ns",

@@ -72,3 +72,20 @@ def year_start_ns(year: Column | str, offset: int = 0) -> Column:
 def month_start_ns(period: Column | str) -> Column:
     """Midnight UTC of the first day of a yyyy_MM period, in nanoseconds."""
     return _date_ns(month_start(period))
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since the epoch of a wall-clock time read as UTC.
+
+    Built from the date and time parts, so the session time zone plays no role.
+    """
+    ts = _col(ts)
+    day = F.unix_date(F.to_date(ts)).cast("long") * F.lit(86_400_000_000)
+    clock = (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+    sec = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return day + clock + sec
+
+
+def utc_instant(ts: Column | str) -> Column:
+    """A wall-clock time without zone as the UTC instant it denotes."""
+    return F.timestamp_micros(epoch_micros(ts))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.functions import file_name, parse_double, parse_timestamp, strip_bom, strip_cr
+from gridstats.functions import epoch_micros, file_name, parse_double, parse_timestamp, strip_bom, strip_cr
 from gridstats.functions.text import csv_fields
 from gridstats.operators.filters import filter_yearly_by_id
 from gridstats.schema import HEADER_LINE
@@ -142,12 +142,6 @@ def backfilled_readings(landing: DataFrame, time_col: str = "datetime__utc_") ->
     )
 
 
-def _ntz_epoch_seconds(ts: F.Column) -> F.Column:
-    """Seconds since the epoch of a wall-clock time read as UTC, independent of the session zone."""
-    day = F.unix_date(F.to_date(ts)).cast("double") * 86400.0
-    return day + F.hour(ts) * 3600.0 + F.minute(ts) * 60.0 + F.date_part(F.lit("SECOND"), ts).cast("double")
-
-
 def file_arrival_lag(landing: DataFrame, listing: DataFrame, time_col: str = "datetime__utc_") -> DataFrame:
     """Per data file with a reading time: first and last time, arrival time, and the lag in days.
 
@@ -158,5 +152,5 @@ def file_arrival_lag(landing: DataFrame, listing: DataFrame, time_col: str = "da
         F.min(time_col).alias("first_ts"), F.max(time_col).alias("last_ts")
     )
     joined = spans.join(listing.select("file_path", "modified_at"), "file_path")
-    lag_s = F.unix_micros("modified_at").cast("double") / 1e6 - _ntz_epoch_seconds(F.col("last_ts"))
+    lag_s = (F.unix_micros("modified_at") - epoch_micros(F.col("last_ts"))).cast("double") / 1e6
     return joined.select("file_path", "first_ts", "last_ts", "modified_at", (lag_s / 86400.0).alias("lag_days"))

@@ -47,10 +47,14 @@ class PointStore:
         With `version`, the snapshot is built from the latest one below it,
         so replaying the same batch rewrites the same snapshot.
         """
-        base = self.points.read(self.points.latest(below=version)) if version is not None else self.read()
+        base = self.points.read_before(version) if version is not None else self.read()
         cols = [f.name for f in POINT_SCHEMA.fields]
-        merged = latest_points(base.select(*cols).unionByName(writes.select(*cols)))
-        return self.points.write(merged, version)
+        writes = writes.select(*cols).persist()
+        try:
+            merged = latest_points(base.select(*cols).unionByName(writes))
+            return self.points.write(merged, version)
+        finally:
+            writes.unpersist()
 
     def expire(self, as_of, days: int) -> int:
         """Delete points older than as_of minus days (0 keeps all); returns the new snapshot."""

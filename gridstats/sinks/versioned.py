@@ -36,6 +36,11 @@ class VersionedTable:
         vs = [v for v in self.versions() if below is None or v < below]
         return vs[-1] if vs else None
 
+    def read_before(self, version: int) -> DataFrame:
+        """The latest snapshot numbered below `version`; empty when there is none."""
+        v = self.latest(below=version)
+        return self.spark.createDataFrame([], self.schema) if v is None else self.read(v)
+
     def read(self, version: int | None = None) -> DataFrame:
         """A snapshot (the latest by default); an empty table before the first write."""
         v = self.latest() if version is None else version
