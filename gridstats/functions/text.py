@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# One CSV field after the start of the line or a comma: either a double-quoted
-# run (where "" stands for a quote) or anything up to the next comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: either a double-quoted run (where "" stands
+# for a quote) or anything up to the next comma.  Lines get a leading comma,
+# so every field, the first included, follows one and no match is empty.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -41,9 +42,7 @@ def csv_fields(line: Column | str) -> Column:
     fields are empty strings, and an empty line is one empty field.
     """
     line = _col(line)
-    raw = F.when(line == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
-    )
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
