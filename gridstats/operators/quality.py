@@ -16,22 +16,28 @@ from gridstats.functions.text import csv_fields
 from gridstats.operators.filters import filter_yearly_by_id
 from gridstats.schema import HEADER_LINE
 from gridstats.sources import DEFAULT_CSV_FOLDER
-from gridstats.sources.csv import accepted_lines, csv_files_in, line_kind
+from gridstats.sources.csv import accepted_lines, csv_files_in, line_kind, spread_if_narrow
 from gridstats.sources.landing import is_result_file
 
 # Data-line defects, in the order a line is reported by its first one.
 DEFECTS = ("time", "zone_id", "carbon", "cfe")
 
 
-def _line_defects(text_col: F.Column) -> dict[str, F.Column]:
-    f = csv_fields(text_col)
+def _with_defects(df: DataFrame) -> DataFrame:
+    """Add the line kind and one flag per defect, parsing each line's fields once."""
+    text = strip_cr(F.col("line"))
+    parsed = df.select("*", text.alias("_t")).select("*", csv_fields(F.col("_t")).alias("_f"))
+    f = F.col("_f")
     ts, zone, carbon, cfe = (F.nullif(F.get(f, i), F.lit("")) for i in (0, 3, 4, 6))
-    return {
-        "time": parse_timestamp(ts).isNull(),
-        "zone_id": zone.isNull(),
-        "carbon": parse_double(carbon).isNull(),
-        "cfe": parse_double(cfe).isNull(),
-    }
+    return parsed.select(
+        *df.columns,
+        line_kind(F.col("line_no"), F.col("_t")).alias("kind"),
+        ((F.col("line_no") == 1) & (strip_bom(F.col("_t")) == HEADER_LINE)).alias("first_ok"),
+        parse_timestamp(ts).isNull().alias("bad_time"),
+        zone.isNull().alias("no_zone"),
+        parse_double(carbon).isNull().alias("bad_carbon"),
+        parse_double(cfe).isNull().alias("bad_cfe"),
+    )
 
 
 def reading_quality_report(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
@@ -42,26 +48,20 @@ def reading_quality_report(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -
     status comes from the first line inside the same aggregate, so no join
     is needed.  Counts by kind and defect are 0 unless the file is accepted.
     """
-    text = strip_cr(F.col("line"))
-    first_ok = (F.col("line_no") == 1) & (strip_bom(text) == HEADER_LINE)
-    kind = line_kind(F.col("line_no"), text)
-    defects = _line_defects(text)
-    is_data = kind == "data"
-    valid = is_data & ~(defects["time"] | defects["zone_id"] | defects["carbon"] | defects["cfe"])
+    flagged = _with_defects(spread_if_narrow(csv_files_in(lines, folder)))
+    is_data = F.col("kind") == "data"
+    valid = is_data & ~(F.col("bad_time") | F.col("no_zone") | F.col("bad_carbon") | F.col("bad_cfe"))
 
     def n(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    agg = csv_files_in(lines, folder).groupBy("file_path").agg(
+    agg = flagged.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.max(first_ok).alias("_ok"),
-        n(kind == "header").alias("header_lines"),
-        n(kind == "blank").alias("blank_lines"),
+        F.max("first_ok").alias("_ok"),
+        n(F.col("kind") == "header").alias("header_lines"),
+        n(F.col("kind") == "blank").alias("blank_lines"),
         n(is_data).alias("data_lines"),
-        n(is_data & defects["time"]).alias("bad_time"),
-        n(is_data & defects["zone_id"]).alias("no_zone"),
-        n(is_data & defects["carbon"]).alias("bad_carbon"),
-        n(is_data & defects["cfe"]).alias("bad_cfe"),
+        *[n(is_data & F.col(c)).alias(c) for c in ("bad_time", "no_zone", "bad_carbon", "bad_cfe")],
         n(valid).alias("valid"),
     )
     status = (
@@ -80,13 +80,11 @@ def reading_quality_report(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -
 
 def quarantine_bad_lines(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Data lines of accepted files that the yearly report cannot use, with the first failing test."""
-    df = accepted_lines(csv_files_in(lines, folder).where(~is_result_file("file_path")))
-    text = strip_cr(F.col("line"))
-    d = _line_defects(text)
-    reason = F.when(d["time"], "time").when(d["zone_id"], "zone_id").when(d["carbon"], "carbon").when(d["cfe"], "cfe")
-    return df.where(line_kind(F.col("line_no"), text) == "data").select(
-        "file_path", "line_no", "line", reason.alias("reason")
-    ).where(F.col("reason").isNotNull())
+    df = accepted_lines(csv_files_in(lines, folder).where(~is_result_file("file_path")), spread=True)
+    d = _with_defects(df).where(F.col("kind") == "data")
+    reason = (F.when(F.col("bad_time"), "time").when(F.col("no_zone"), "zone_id")
+              .when(F.col("bad_carbon"), "carbon").when(F.col("bad_cfe"), "cfe"))
+    return d.select("file_path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def duplicate_readings(landing: DataFrame) -> DataFrame:

@@ -29,6 +29,20 @@ from gridstats.sources.landing import directly_in, is_result_file
 TEXT = "text"
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer partitions.
+
+    Parsing text is CPU work per line; an unsplittable input (one Parquet
+    row group, a gzip file) would otherwise parse on a single core.  Inputs
+    with at least as many partitions as cores, the normal case for large
+    folders, are left as they are and cost nothing extra.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def csv_files_in(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Lines of files directly in the folder whose name ends in .csv."""
     return lines.where(directly_in("file_path", folder) & F.col("file_path").endswith(".csv"))
@@ -75,10 +89,16 @@ def scan_text_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFr
     return df.select("file_path", "line_no", csv_fields(F.col(TEXT)).alias("fields"))
 
 
-def accepted_lines(lines: DataFrame) -> DataFrame:
-    """Lines of files whose first line is the expected header; the rest are skipped."""
+def accepted_lines(lines: DataFrame, spread: bool = False) -> DataFrame:
+    """Lines of files whose first line is the expected header; the rest are skipped.
+
+    The few rejected files are found from first lines read straight from
+    the scan; with spread, only the lines themselves are spread over the
+    cores before the broadcast anti-join.
+    """
     rejected = file_headers(lines).where(~F.col("header_ok")).select("file_path")
-    return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
+    body = spread_if_narrow(lines) if spread else lines
+    return body.join(broadcast_if_small(rejected), "file_path", "left_anti")
 
 
 def line_kind(line_no: Column, text: Column) -> Column:
@@ -92,7 +112,7 @@ def line_kind(line_no: Column, text: Column) -> Column:
 
 def data_lines(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Data lines of accepted CSV files in the folder, with CR-free text."""
-    df = accepted_lines(csv_files_in(lines, folder)).withColumn(TEXT, strip_cr(F.col("line")))
+    df = accepted_lines(csv_files_in(lines, folder), spread=True).withColumn(TEXT, strip_cr(F.col("line")))
     return df.where(line_kind(F.col("line_no"), F.col(TEXT)) == "data")
 
 
