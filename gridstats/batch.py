@@ -620,6 +620,32 @@ FILE_ARRIVAL_LAG_SQL = """SELECT p.file_path, min(datetime__utc_) AS first_ts, m
  FROM parquet_readings p JOIN landing_files l USING (file_path) WHERE datetime__utc_ IS NOT NULL GROUP BY p.file_path, l.modified_at"""
 
 
+def zone_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.zone_id_variants(_readings(spark, data_dir))
+
+
+ZONE_ID_VARIANTS_SQL = f"""
+SELECT zone_key, zone_id, row_count, spellings FROM (
+  SELECT upper(trim(zone_id)) AS zone_key, zone_id, count(*) AS row_count,
+         CAST(count(*) OVER (PARTITION BY upper(trim(zone_id))) AS INT) AS spellings
+  FROM ({READINGS}) r WHERE zone_id IS NOT NULL GROUP BY zone_id
+) v WHERE spellings > 1
+"""
+
+
+def estimated_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.estimated_share(_readings(spark, data_dir))
+
+
+ESTIMATED_SHARE_SQL = f"""
+SELECT zone_id, CAST(year(ts) AS INT) AS year, count(*) AS row_count,
+       CAST(count(*) FILTER (WHERE coalesce(data_estimated, false)) AS BIGINT) AS estimated_rows,
+       count(*) FILTER (WHERE coalesce(data_estimated, false)) / count(*) AS estimated_share,
+       CAST(count(DISTINCT estimation_method) FILTER (WHERE coalesce(data_estimated, false)) AS INT) AS methods
+FROM ({READINGS}) r WHERE {YEARLY_VALID} GROUP BY 1, 2
+"""
+
+
 def csv_parquet_yearly_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly reports of both landing folders side by side, per country, year and zone."""
     keys = ["country", "year", "zone_id"]

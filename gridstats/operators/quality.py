@@ -152,3 +152,35 @@ def file_arrival_lag(landing: DataFrame, listing: DataFrame, time_col: str = "da
     joined = spans.join(listing.select("file_path", "modified_at"), "file_path")
     lag_s = (F.unix_micros("modified_at") - epoch_micros(F.col("last_ts"))).cast("double") / 1e6
     return joined.select("file_path", "first_ts", "last_ts", "modified_at", (lag_s / 86400.0).alias("lag_days"))
+
+
+def zone_id_variants(readings: DataFrame) -> DataFrame:
+    """Zone ids that differ only by case or surrounding spaces, with each spelling's row count.
+
+    Rows are first counted per exact zone id (a partial aggregate, one row
+    per id); the spellings of one normalised id are then compared within
+    that small table.
+    """
+    from pyspark.sql import Window
+
+    per_id = readings.where(F.col("zone_id").isNotNull()).groupBy("zone_id").agg(F.count(F.lit(1)).alias("row_count"))
+    keyed = per_id.withColumn("zone_key", F.upper(F.trim(F.col("zone_id"))))
+    w = Window.partitionBy("zone_key")
+    counted = keyed.withColumn("spellings", F.count(F.lit(1)).over(w).cast("int"))
+    return counted.where(F.col("spellings") > 1).select("zone_key", "zone_id", "row_count", "spellings")
+
+
+def estimated_share(readings: DataFrame) -> DataFrame:
+    """Per zone id and year of valid readings: how many were estimated, and with how many methods."""
+    valid = filter_yearly_by_id(readings).select(
+        "zone_id", F.year("ts").alias("year"), F.coalesce(F.col("data_estimated"), F.lit(False)).alias("est"),
+        "estimation_method",
+    )
+    per_method = valid.groupBy("zone_id", "year", "est", "estimation_method").agg(F.count(F.lit(1)).alias("n"))
+    out = per_method.groupBy("zone_id", "year").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("est"), F.col("n")).otherwise(0)).alias("estimated_rows"),
+        F.count(F.when(F.col("est") & F.col("estimation_method").isNotNull(), F.lit(1))).cast("int").alias("methods"),
+    )
+    return out.select("zone_id", "year", "row_count", "estimated_rows",
+                      (F.col("estimated_rows") / F.col("row_count")).alias("estimated_share"), "methods")
