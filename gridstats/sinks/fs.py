@@ -62,3 +62,10 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
 
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     filesystem(spark, path).setTimes(hadoop_path(spark, path), int(millis), -1)
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as the fully qualified URI that Spark reports in file paths, with a trailing '/'."""
+    p = hadoop_path(spark, folder)
+    q = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return q if q.endswith("/") else q + "/"

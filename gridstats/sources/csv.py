@@ -171,3 +171,11 @@ def csv_readings(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFram
     Invalid measures are NULL, not dropped; the reports filter on them.
     """
     return parsed_csv(lines, folder).where(F.col("ts").isNotNull())
+
+
+def csv_readings_from_folder(spark, folder: str) -> DataFrame:
+    """Typed readings of a CSV landing folder on any Hadoop file system."""
+    from gridstats.sinks.fs import qualified
+    from gridstats.sources.text import read_text_lines
+
+    return csv_readings(read_text_lines(spark, folder), qualified(spark, folder))

@@ -58,3 +58,10 @@ def readings(landing: DataFrame, folder: str = DEFAULT_PARQUET_FOLDER) -> DataFr
     """Readings the reports use: no earlier report files, NaN and infinities as NULL."""
     df = scan_parquet(landing, folder).where(~is_result_file("file_path"))
     return df.select(*[finite(c).alias(c) if c in MEASURES else F.col(c) for c in READINGS_COLUMNS])
+
+
+def readings_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a Parquet landing folder on any Hadoop file system."""
+    from gridstats.sinks.fs import qualified
+
+    return readings(read_parquet_landing(spark, folder), qualified(spark, folder))
