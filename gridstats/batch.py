@@ -23,7 +23,7 @@ from gridstats.functions import (
     year_prefix,
 )
 from gridstats.operators import filters
-from gridstats.operators.stats import merge_to_yearly, monthly_partial_stats, yearly_stats
+from gridstats.operators.stats import merge_to_yearly, monthly_partial_stats
 from gridstats.operators.ranking import top_k
 from gridstats.plans import reports
 from gridstats.sources import csv as csv_source

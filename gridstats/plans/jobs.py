@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.operators.points import latest_points, monthly_points, yearly_points
+from gridstats.operators.points import monthly_points, yearly_points
 from gridstats.plans import reports
 from gridstats.sinks import csv_files
 from gridstats.sinks.point_store import PointStore

@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC wall-clock times, adaptive execution with
-# partition coalescing and skew splitting.
+# partition coalescing and skew splitting, and streaming state kept in
+# RocksDB on local disk (checkpointed) rather than on the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
