@@ -49,6 +49,7 @@ from gridstats.sql_fragments import (
     TEXT_ROWS,
     UPSERT_POINTS,
     YEARLY_BY_COUNTRY,
+    YEARLY_FILE_HEADER,
     YEARLY_VALID,
     country,
     extremes,
@@ -57,6 +58,7 @@ from gridstats.sql_fragments import (
     in_folder,
     parse_num,
     parse_ts,
+    yearly_file_line,
 )
 from gridstats.operators import quality
 from gridstats.operators import points as point_ops
@@ -453,6 +455,13 @@ def write_single_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.write_single_csv(spark, lines, path, csv_files.YEARLY_HEADER, ["year", "zone_id"])
 
 
+WRITE_SINGLE_CSV_SQL = f"""
+SELECT CAST(1 AS BIGINT) AS line_no, '{YEARLY_FILE_HEADER}' AS line
+UNION ALL
+SELECT 1 + row_number() OVER (ORDER BY year, zone_id), {yearly_file_line()} FROM ({YEARLY_STATS_BY_ID_SQL}) y
+"""
+
+
 def write_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     report = reports.yearly_report(_readings(spark, data_dir), "zone_id", per_country=True)
     lines = report.select("country", "year", "zone_id", csv_files.yearly_line(report).alias("line"))
@@ -460,6 +469,16 @@ def write_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
                                        ["year", "zone_id"])
 
 
+WRITE_PER_COUNTRY_SQL = f"""
+SELECT 'query1_' || country || '.csv' AS file_name, CAST(1 AS BIGINT) AS line_no, '{YEARLY_FILE_HEADER}' AS line
+FROM (SELECT DISTINCT country FROM ({YEARLY_BY_COUNTRY}) c) c
+UNION ALL
+SELECT 'query1_' || country || '.csv', 1 + row_number() OVER (PARTITION BY country ORDER BY year, zone_id),
+       {yearly_file_line()}
+FROM ({YEARLY_BY_COUNTRY}) y
+"""
+
+
 # ---- Ordered views of the reports ------------------------------------------------
 
 def sort_year_zone(spark: SparkSession, data_dir: str) -> DataFrame:

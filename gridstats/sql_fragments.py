@@ -149,3 +149,17 @@ MONTH_KEY_OR_RAW = f"SELECT file_path, line_no, coalesce(strftime({parse_ts('fie
 INGEST_COLUMNS = "file_path, line_no, country, year, ts, country_name, zone_name, zone_id, carbon_direct, carbon_lca, cfe_pct, re_pct, data_source, data_estimated, estimation_method"
 
 MONTHLY_CSV_IT = f"SELECT strftime(ts, '%Y_%m') AS period, avg(carbon_direct) AS carbon_mean, avg(cfe_pct) AS cfe_mean FROM ({CSV_READINGS}) c WHERE country IN ('IT') AND {MONTHLY_VALID} GROUP BY 1"
+
+
+def csv_text(x: str) -> str:
+    """A text field as written to report files: quoted only when it holds a comma, quote, CR or LF."""
+    return f"""CASE WHEN regexp_matches({x}, '[,"\\r\\n]') THEN '"' || replace({x}, '"', '""') || '"' ELSE {x} END"""
+
+
+YEARLY_FILE_HEADER = "date,zone_id,carbon_mean,carbon_min,carbon_max,cfe_mean,cfe_min,cfe_max"
+
+
+def yearly_file_line() -> str:
+    stats = " || ',' || ".join(f"printf('%.6f', {c})" for c in
+                               ("carbon_mean", "carbon_min", "carbon_max", "cfe_mean", "cfe_min", "cfe_max"))
+    return f"CAST(year AS VARCHAR) || ',' || {csv_text('zone_id')} || ',' || {stats}"
