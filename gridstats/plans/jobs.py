@@ -15,7 +15,9 @@ from gridstats.plans import reports
 from gridstats.sinks import csv_files
 from gridstats.sinks.point_store import PointStore
 from gridstats.schema import READINGS_COLUMNS
-from gridstats.sources.csv import parsed_csv
+from gridstats.sources import DEFAULT_CSV_FOLDER
+from gridstats.sources.csv import file_headers, parsed_csv
+from gridstats.sources.landing import directly_in, is_result_file
 
 YEARLY_ORDER = ["year", "zone_id"]
 
@@ -106,19 +108,16 @@ def monthly_points_job(spark: SparkSession, readings: DataFrame, store: PointSto
 INGEST_COLUMNS = ["file_path", "line_no", "country", "year", *READINGS_COLUMNS[2:]]
 
 
-def ingest_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> tuple[DataFrame, DataFrame]:
     """Typed rows of valid time, and quarantined lines of invalid time, from CSV lines."""
-    parsed = parsed_csv(lines, keep_line=True)
+    parsed = parsed_csv(lines, folder, keep_line=True)
     good = parsed.where(F.col("ts").isNotNull()).select(*INGEST_COLUMNS)
     bad = parsed.where(F.col("ts").isNull()).select("file_path", "line_no", "line")
     return good, bad
 
 
-def skipped_files(lines: DataFrame, folder: str = "/data/csv/hourly/") -> DataFrame:
+def skipped_files(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Files with lines that ingest does not read, and why."""
-    from gridstats.sources.csv import file_headers
-    from gridstats.sources.landing import directly_in, is_result_file
-
     heads = file_headers(lines)
     path = F.col("file_path")
     reason = (
@@ -131,7 +130,7 @@ def skipped_files(lines: DataFrame, folder: str = "/data/csv/hourly/") -> DataFr
 
 
 def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, quarantine: str,
-                          skipped: str | None = None) -> DataFrame:
+                          skipped: str | None = None, folder: str | None = None) -> DataFrame:
     """Convert CSV lines into a typed table partitioned by country and year.
 
     Partitions present in this run's output replace the same partitions of
@@ -139,10 +138,11 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     with an invalid time go to the quarantine table with their text, and
     the skipped files with their reason.
     """
-    good, bad = ingest_rows(lines)
+    folder = folder or DEFAULT_CSV_FOLDER
+    good, bad = ingest_rows(lines, folder)
     (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("country", "year").parquet(table))
     bad.write.mode("overwrite").parquet(quarantine)
     if skipped is not None:
-        skipped_files(lines).write.mode("overwrite").parquet(skipped)
+        skipped_files(lines, folder).write.mode("overwrite").parquet(skipped)
     return spark.read.parquet(table).select(*INGEST_COLUMNS)
