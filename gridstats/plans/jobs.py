@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridstats.operators.points import monthly_points, yearly_points
 from gridstats.plans import reports
 from gridstats.sinks import csv_files
+from gridstats.session import checkpoint_dir
 from gridstats.sinks.point_store import PointStore
 from gridstats.schema import READINGS_COLUMNS
 from gridstats.sources import DEFAULT_CSV_FOLDER
@@ -23,6 +24,11 @@ YEARLY_ORDER = ["year", "zone_id"]
 
 
 def _materialise(df: DataFrame) -> DataFrame:
+    """Compute df once into the shared checkpoint folder and cut its lineage."""
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
