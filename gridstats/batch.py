@@ -587,7 +587,8 @@ READING_QUALITY_REPORT_SQL = f"""WITH l AS (SELECT * FROM ({LINES}) l0 WHERE {in
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_lines(_lines(spark, data_dir))
+    table = f"{new_work_dir(spark, 'quarantine')}/lines"
+    return jobs.quarantine_job(spark, _lines(spark, data_dir), table)
 
 
 QUARANTINE_BAD_LINES_SQL = f"""SELECT file_path, line_no, line, CASE WHEN ts IS NULL THEN 'time' WHEN zone_id IS NULL THEN 'zone_id' WHEN carbon_direct IS NULL THEN 'carbon' WHEN cfe_pct IS NULL THEN 'cfe' END AS reason

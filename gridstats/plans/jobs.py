@@ -152,3 +152,11 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     if skipped is not None:
         skipped_files(lines, folder).write.mode("overwrite").parquet(skipped)
     return spark.read.parquet(table).select(*INGEST_COLUMNS)
+
+
+def quarantine_job(spark: SparkSession, lines: DataFrame, table: str, folder: str | None = None) -> DataFrame:
+    """Write the data lines the yearly report cannot use, with their first failing test, as a table."""
+    from gridstats.operators.quality import quarantine_bad_lines
+
+    quarantine_bad_lines(lines, folder or DEFAULT_CSV_FOLDER).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
