@@ -32,7 +32,7 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) ->
     offsets = splits.select(
         "file_path", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(broadcast_if_small(offsets), ["file_path", "_block"])
+    numbered = raw.join(broadcast_if_small(offsets, cache=True), ["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_before") + F.col("_idx") - F.col("_first") + 1).alias("line_no"),
