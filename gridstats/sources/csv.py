@@ -37,6 +37,8 @@ def spread_if_narrow(df: DataFrame) -> DataFrame:
     with at least as many partitions as cores, the normal case for large
     folders, are left as they are and cost nothing extra.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
