@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from gridstats.operators.joins import broadcast_if_small
 
 
-def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) -> DataFrame:
+def read_text_lines(spark: SparkSession, path, recursive: bool = False) -> DataFrame:
     """Physical lines of text files as (file_path, line_no, line), line_no from 1.
 
     Lines are split on LF only, so a CR before it stays in the line.  Large
-    files are read in parallel splits; a line's number is the count of lines
-    in the earlier splits of its file plus its place in its own split.  Only
-    the per-split counts (one row per split) are combined, never the lines.
+    files are read in parallel splits; see `number_lines`.
     """
     reader = spark.read.option("lineSep", "\n")
     if recursive:
@@ -23,6 +21,19 @@ def read_text_lines(spark: SparkSession, path: str, recursive: bool = False) ->
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
+    )
+    return number_lines(raw)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Number lines read as (file_path, _block, line) rows, in file order.
+
+    A line's number is the count of lines in the earlier splits of its file
+    plus its place in its own split.  Only the per-split counts (one row
+    per split) are combined, never the lines themselves.
+    """
+    raw = raw.select(
+        "file_path", "_block", "line",
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_idx"),
     )
     splits = raw.groupBy("file_path", "_block").agg(

@@ -23,6 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridstats.plans.jobs import INGEST_COLUMNS, ingest_rows
 from gridstats.schema import SHORT_NAMES, SHORT_TYPES
 from gridstats.sinks import fs
+from gridstats.sources import DEFAULT_CSV_FOLDER
+from gridstats.sources.text import number_lines
 
 BATCH_COL = "ingest_batch"
 COMMITS = "_ingest_commits"
@@ -39,14 +41,22 @@ def _marker(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/{COMMITS}/{batch_id:012d}"
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -> None:
-    """Write one micro-batch of lines; idempotent per batch_id."""
+def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
+                 folder: str = DEFAULT_CSV_FOLDER) -> None:
+    """Write one micro-batch of lines; idempotent per batch_id.
+
+    The batch holds (file_path, line_no, line) rows, or raw text rows
+    (file_path, _block, line) from `text_lines_stream`, which are numbered
+    here: every file is whole within its batch.
+    """
     spark = batch.sparkSession
     marker = _marker(table, batch_id)
     if fs.exists(spark, marker):
         return
+    if "line_no" not in batch.columns:
+        batch = number_lines(batch)
     batch = batch.persist()
-    good, bad = ingest_rows(batch)
+    good, bad = ingest_rows(batch, folder)
     stamp = F.lit(batch_id).cast("long").alias(BATCH_COL)
     (good.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("country", "year", BATCH_COL).parquet(table))
@@ -57,10 +67,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str) -
 
 
 def start_incremental_ingest(lines_stream: DataFrame, checkpoint: str, table: str, quarantine: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Start ingesting a stream of CSV lines (file_path, line_no, line)."""
+                             available_now: bool = True, folder: str = DEFAULT_CSV_FOLDER) -> StreamingQuery:
+    """Start ingesting a stream of CSV lines: numbered lines, or raw text rows of landed files."""
     writer = lines_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, table, quarantine)
+        lambda df, bid: ingest_batch(df, bid, table, quarantine, folder)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

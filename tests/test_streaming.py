@@ -95,3 +95,28 @@ def test_yearly_stream_equals_batch(spark):
     run()
     got = {(r["year"], r["zone_id"]): (r["carbon_mean"], r["cfe_max"]) for r in yearly.read_yearly_stats(spark, f"{root}/pub").collect()}
     assert got == {(2021, "IT"): (20.0, 70.0), (2022, "IT"): (20.0, 60.0)}
+
+
+def test_ingest_stream_from_text_files(spark):
+    from gridstats.sinks.fs import qualified
+    from gridstats.sources.text import read_text_lines
+    from gridstats.streaming.sources import text_lines_stream
+    from tests.test_dirty_csv import IT_LINES, SE_LINES
+
+    root = tempfile.mkdtemp(prefix="gridstats-textstream-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    folder = qualified(spark, landing)
+
+    def run():
+        src = text_lines_stream(spark, landing, max_files_per_trigger=1)
+        ingest.start_incremental_ingest(src, f"{root}/cp", f"{root}/table", f"{root}/q", folder=folder).awaitTermination()
+
+    for name, lines in (("IT_2021_1.csv", IT_LINES), ("SE_2021_2.csv", SE_LINES)):
+        with open(os.path.join(landing, name), "w") as f:
+            f.write("\n".join(lines) + "\n")
+        run()
+    got = ingest.read_ingested(spark, f"{root}/table")
+    expected = ingest_rows(read_text_lines(spark, landing), folder)[0].select(*INGEST_COLUMNS)
+    assert got.count() == 10  # every line with a valid time, bad measures included
+    assert_same_rows(got.toPandas(), expected.toPandas())
