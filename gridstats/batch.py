@@ -554,6 +554,26 @@ def export_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_lines(stored, folder=folder)
 
 
+def _lp_field(name: str) -> str:
+    return f"CASE WHEN {name} IS NOT NULL AND NOT isnan({name}) THEN '{name}=' || CAST({name} AS VARCHAR) END"
+
+
+def _lp_escape(x: str) -> str:
+    return f"regexp_replace({x}, '([, =])', '\\\\\\1', 'g')"
+
+
+_LP_FIELDS = ", ".join(_lp_field(f) for f in point_ops.FIELDS)
+
+EXPORT_POINTS_SQL = f"""
+SELECT bucket, measurement, zone_id, time_ns,
+       {_lp_escape('measurement')}
+       || CASE WHEN zone_id IS NULL THEN '' ELSE ',zone_id=' || {_lp_escape('zone_id')} END
+       || ' ' || concat_ws(',', {_LP_FIELDS}) || ' ' || CAST(time_ns AS VARCHAR) AS line
+FROM ({UPSERT_POINTS_SQL}) p
+WHERE concat_ws(',', {_LP_FIELDS}) <> ''
+"""
+
+
 def point_overwrites_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_ops.overwrites_per_batch(datasets.point_log(spark, data_dir))
 
