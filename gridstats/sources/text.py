@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.joins import broadcast_if_small
+from gridstats.session import checkpoint_dir
 
 
 def read_text_lines(spark: SparkSession, path, recursive: bool = False) -> DataFrame:
@@ -25,17 +26,27 @@ def read_text_lines(spark: SparkSession, path, recursive: bool = False) -> DataF
     return number_lines(raw)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, materialise: bool = True) -> DataFrame:
     """Number lines read as (file_path, _block, line) rows, in file order.
 
     A line's number is the count of lines in the earlier splits of its file
     plus its place in its own split.  Only the per-split counts (one row
     per split) are combined, never the lines themselves.
+
+    Places within a split come from the order rows are read in.  They are
+    fixed once and written to the shared checkpoint folder, so the count
+    and the numbering see the same rows even if the scan is planned into
+    other partitions later (for example after executors come and go).
     """
     raw = raw.select(
         "file_path", "_block", "line",
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_idx"),
     )
+    if materialise:
+        spark = raw.sparkSession
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+        raw = raw.checkpoint(eager=True)
     splits = raw.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )
