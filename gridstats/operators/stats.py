@@ -21,18 +21,32 @@ PARTIAL_COLUMNS = (
 )
 
 
-def summary_stats(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+def mean(col: str, exact: bool = False) -> Column:
+    """Mean of a measure over the group's rows.
+
+    By default a double sum divided by the count, whose last bits depend on
+    the order rows are summed in.  With exact, values are summed as
+    decimals with six places, so the result is the same in any order and
+    partitioning (values are rounded to six decimals and must stay below
+    1e12); this costs decimal arithmetic on every row.
+    """
+    if not exact:
+        return F.avg(col)
+    return F.sum(F.col(col).cast("decimal(18,6)")).cast("double") / F.count(col)
+
+
+def summary_stats(df: DataFrame, keys: list[Column | str], exact: bool = False) -> DataFrame:
     """Per key: mean, min and max of direct carbon and of CFE."""
     aggs = []
     for col, p in MEASURE_PAIRS:
-        aggs += [F.avg(col).alias(f"{p}_mean"), F.min(col).alias(f"{p}_min"), F.max(col).alias(f"{p}_max")]
+        aggs += [mean(col, exact).alias(f"{p}_mean"), F.min(col).alias(f"{p}_min"), F.max(col).alias(f"{p}_max")]
     return df.groupBy(*keys).agg(*aggs)
 
 
-def mean_stats(df: DataFrame, keys: list[Column | str]) -> DataFrame:
+def mean_stats(df: DataFrame, keys: list[Column | str], exact: bool = False) -> DataFrame:
     """Per key: mean direct carbon and mean CFE."""
     return df.groupBy(*keys).agg(
-        F.avg("carbon_direct").alias("carbon_mean"), F.avg("cfe_pct").alias("cfe_mean")
+        mean("carbon_direct", exact).alias("carbon_mean"), mean("cfe_pct", exact).alias("cfe_mean")
     )
 
 
@@ -65,10 +79,11 @@ def finish_stats(partials: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def yearly_stats(valid: DataFrame, zone_col: str = "zone_id", per_country: bool = False) -> DataFrame:
+def yearly_stats(valid: DataFrame, zone_col: str = "zone_id", per_country: bool = False,
+                 exact: bool = False) -> DataFrame:
     """Per calendar year and zone (and file country if asked): the six statistics."""
     keys = (["country"] if per_country else []) + [year_key("ts").alias("year"), zone_col]
-    return summary_stats(valid, keys)
+    return summary_stats(valid, keys, exact)
 
 
 def monthly_partial_stats(valid: DataFrame) -> DataFrame:

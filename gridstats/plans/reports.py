@@ -26,10 +26,11 @@ from gridstats.operators.ranking import extremes
 from gridstats.operators.stats import mean_stats, partial_stats, summary_stats, yearly_stats
 
 
-def yearly_report(readings: DataFrame, zone_col: str = "zone_id", per_country: bool = True) -> DataFrame:
-    """Six statistics per (file country,) calendar year and zone."""
+def yearly_report(readings: DataFrame, zone_col: str = "zone_id", per_country: bool = True,
+                  exact: bool = False) -> DataFrame:
+    """Six statistics per (file country,) calendar year and zone; exact as in `operators.stats.mean`."""
     valid = filter_yearly_by_id(readings) if zone_col == "zone_id" else filter_yearly_by_name(readings)
-    return yearly_stats(valid, zone_col=zone_col, per_country=per_country)
+    return yearly_stats(valid, zone_col=zone_col, per_country=per_country, exact=exact)
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
@@ -37,14 +38,15 @@ def monthly_means(readings: DataFrame) -> DataFrame:
     return mean_stats(filter_monthly(readings), ["country", month_key("ts").alias("period")])
 
 
-def monthly_report(readings: DataFrame, countries=("IT",), strict: bool = False) -> DataFrame:
+def monthly_report(readings: DataFrame, countries=("IT",), strict: bool = False, exact: bool = False) -> DataFrame:
     """Mean direct carbon and CFE per yyyy_MM over the listed countries' files.
 
-    With strict, readings must also carry life-cycle carbon and renewable share.
+    With strict, readings must also carry life-cycle carbon and renewable
+    share; exact as in `operators.stats.mean`.
     """
     rows = filter_country(readings, countries)
     valid = filter_monthly_strict(rows) if strict else filter_monthly(rows)
-    return mean_stats(valid, [month_key("ts").alias("period")])
+    return mean_stats(valid, [month_key("ts").alias("period")], exact)
 
 
 def extremes_report(monthly: DataFrame, k: int = 5) -> DataFrame:

@@ -44,3 +44,19 @@ def test_partial_states_merge_to_direct_statistics(spark):
             d = direct[(r["year"], r["zone_id"])]
             for c in ("carbon_mean", "carbon_min", "carbon_max", "cfe_mean", "cfe_min", "cfe_max"):
                 assert math.isclose(r[c], d[c], rel_tol=1e-12), (c, r[c], d[c])
+
+
+def test_exact_means_do_not_depend_on_partitioning(spark):
+    from gridstats.operators.stats import summary_stats
+
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["A", "B"]), round(rnd.uniform(0, 1000), 2), round(rnd.uniform(0, 100), 3)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "zone_id string, carbon_direct double, cfe_pct double")
+    runs = []
+    for n in (1, 7, 13):
+        out = summary_stats(df.repartition(n), ["zone_id"], exact=True).orderBy("zone_id").collect()
+        runs.append([(r["carbon_mean"], r["cfe_mean"]) for r in out])
+    assert runs[0] == runs[1] == runs[2]
+    plain = {r["zone_id"]: r["carbon_mean"] for r in summary_stats(df, ["zone_id"]).collect()}
+    for (c, _), z in zip(runs[0], ["A", "B"]):
+        assert math.isclose(c, plain[z], rel_tol=1e-12)
