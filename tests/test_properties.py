@@ -60,3 +60,33 @@ def test_exact_means_do_not_depend_on_partitioning(spark):
     plain = {r["zone_id"]: r["carbon_mean"] for r in summary_stats(df, ["zone_id"]).collect()}
     for (c, _), z in zip(runs[0], ["A", "B"]):
         assert math.isclose(c, plain[z], rel_tol=1e-12)
+
+
+def _python_number(text):
+    """The number rule stated in plain Python: trimmed decimal text with a finite value."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?", t):
+        return None
+    v = float(t)
+    return v if math.isfinite(v) else None
+
+
+NUMBER_TEXT = st.one_of(
+    st.from_regex(r"\A *[+-]?[0-9]{1,4}(\.[0-9]{0,4})?([eE][+-]?[0-9]{1,3})? *\Z"),
+    st.text(alphabet=st.sampled_from(list("0123456789.eE+- naNif/")), max_size=8),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=40))
+def test_parse_double_matches_rule(spark, texts):
+    from gridstats.functions import parse_double
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", parse_double("t").alias("v")).collect()}
+    for i, t in enumerate(texts):
+        assert got[i] == _python_number(t), t
