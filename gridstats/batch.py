@@ -4,6 +4,10 @@ Every function takes (spark, data_dir), reads the input tables named in
 `gridstats.datasets` from that folder, and returns a lazy DataFrame over
 the whole tables.  Functions whose job also writes files write them to a
 fresh folder under the session's checkpoint folder.
+
+Beside each function, a NAME_SQL constant states the same result as DuckDB
+SQL over the input tables registered as views under their names; the tests
+run both and compare.
 """
 
 from __future__ import annotations

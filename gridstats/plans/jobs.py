@@ -146,8 +146,10 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     """
     folder = folder or DEFAULT_CSV_FOLDER
     good, bad = ingest_rows(lines, folder)
-    (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country", "year").parquet(table))
+    # Rebalance by partition keys: adaptive execution splits a hot country
+    # over several tasks and merges small ones, so files come out even-sized.
+    (good.hint("rebalance", "country", "year").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("country", "year").parquet(table))
     bad.write.mode("overwrite").parquet(quarantine)
     if skipped is not None:
         skipped_files(lines, folder).write.mode("overwrite").parquet(skipped)

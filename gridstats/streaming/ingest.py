@@ -58,8 +58,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
     batch = batch.persist()
     good, bad = ingest_rows(batch, folder)
     stamp = F.lit(batch_id).cast("long").alias(BATCH_COL)
-    (good.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("country", "year", BATCH_COL).parquet(table))
+    (good.select("*", stamp).hint("rebalance", "country", "year").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("country", "year", BATCH_COL).parquet(table))
     (bad.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COL).parquet(quarantine))
     fs.filesystem(spark, marker).create(fs.hadoop_path(spark, marker), True).close()
