@@ -27,4 +27,25 @@ def test_csv_report_plan_stays_in_the_jvm(spark):
     p = plan(reports.monthly_report(csv_readings(lines)))
     for python_node in ("BatchEvalPython", "ArrowEvalPython"):
         assert python_node not in p
-    assert "BroadcastHashJoin" in p or "BroadcastNestedLoopJoin" not in p
+    assert "BroadcastNestedLoopJoin" not in p
+
+
+PURE_QUERIES = [
+    "scan_parquet", "project_measures", "filter_yearly_by_name", "filter_monthly", "filter_monthly_strict",
+    "filter_country", "yearly_stats_by_id", "yearly_stats_by_name", "yearly_report_by_zone_name", "monthly_means",
+    "partial_stats", "merge_partial_stats", "monthly_report_strict", "reconcile_monthly_yearly",
+    "extremes_per_country", "highest_carbon", "lowest_cfe", "preview", "sort_year_zone", "sort_month",
+    "yearly_points", "monthly_points", "discover_files", "tag_country", "exclude_result_files", "drop_header_rows",
+    "scan_text_rows", "scan_csv", "filter_yearly_by_id", "fn_split_fields", "fn_month_start", "fn_to_double",
+    "union_inputs", "reading_quality_report", "duplicate_readings", "conflicting_readings", "zone_hour_coverage",
+    "backfilled_readings", "file_arrival_lag", "csv_parquet_yearly_diff", "point_overwrites_per_batch",
+    "zone_id_variants", "estimated_share",
+]
+
+
+def test_no_pairwise_joins_or_python_in_queries(spark):
+    d = f"{data_root()}/sf0.01"
+    for name in PURE_QUERIES:
+        p = plan(getattr(batch, name)(spark, d))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in p, (name, node)
