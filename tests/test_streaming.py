@@ -120,3 +120,34 @@ def test_ingest_stream_from_text_files(spark):
     expected = ingest_rows(read_text_lines(spark, landing), folder)[0].select(*INGEST_COLUMNS)
     assert got.count() == 10  # every line with a valid time, bad measures included
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_watermark_closes_months_and_drops_late_rows(spark):
+    from gridstats.streaming import watermark
+    from gridstats.streaming.ingest import INGESTED_SCHEMA
+
+    root = tempfile.mkdtemp(prefix="gridstats-wm-")
+    landing = os.path.join(root, "landing")
+
+    def readings(rows):
+        df = spark.createDataFrame(rows, "t string, c double, f double").select(
+            F.col("t").cast("timestamp_ntz").alias("ts"), F.col("c").alias("carbon_direct"), F.col("f").alias("cfe_pct"))
+        for field in INGESTED_SCHEMA.fields:
+            if field.name not in df.columns:
+                value = "IT" if field.name == "country" else None
+                df = df.withColumn(field.name, F.lit(value).cast(field.dataType))
+        return df.select(*INGESTED_SCHEMA.fieldNames())
+
+    def run():
+        src = spark.readStream.schema(INGESTED_SCHEMA).option("maxFilesPerTrigger", "1").parquet(landing)
+        watermark.start_monthly_watermark(src, f"{root}/cp", f"{root}/closed", "14 days").awaitTermination()
+
+    _land(readings([("2021-01-10 00:00:00", 10.0, 50.0), ("2021-01-20 00:00:00", 20.0, 60.0)]), landing, "a.parquet")
+    run()
+    _land(readings([("2021-02-20 00:00:00", 30.0, 70.0)]), landing, "b.parquet")
+    run()
+    _land(readings([("2021-01-31 00:00:00", 999.0, 0.0)]), landing, "c.parquet")
+    run()
+    closed = [(r["country"], r["period"], r["carbon_mean"], r["cfe_mean"], r["row_count"])
+              for r in watermark.read_closed_months(spark, f"{root}/closed").collect()]
+    assert closed == [("IT", "2021_01", 15.0, 55.0, 2)]
