@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.datasets import load
-from gridstats.llm import exact_search, language_codes, merge_dropout, packing, quality_rules, surrogates, url_filter
+from gridstats.llm import (
+    chat_format,
+    exact_search,
+    jaccard_join,
+    language_codes,
+    merge_dropout,
+    packing,
+    passages,
+    quality_rules,
+    surrogates,
+    url_filter,
+)
 
 
 # Names the mapping from values to surrogates; a deployment sets a secret of its own.
@@ -83,3 +94,23 @@ def surrogate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with personal data replaced, and how many values were."""
     docs = load(spark, data_dir, "documents")
     return surrogates.replace_personal_data(docs.select("doc_id", "text"), SURROGATE_KEY)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every document's set of three-word shingles, and its group of documents linked by 90 % similarity."""
+    docs = load(spark, data_dir, "documents")
+    groups = jaccard_join.near_duplicate_groups(docs, words=3, percent=90)
+    return jaccard_join.shingle_counts(docs, 3).join(groups, "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 13 words or more that an earlier document has."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text and its loss spans."""
+    return chat_format.digest_conversations(chat_format.format_conversations(conversations))
