@@ -114,13 +114,26 @@ def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return _shingled(docs, words, "key bigint, doc_id bigint", make)
 
 
+HASH_BYTES = 5  # of each shingle in a comparison: enough to tell apart those of two documents
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return np.ascontiguousarray(values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+
+
+def _unpacked(packed: np.ndarray) -> np.ndarray:
+    out = np.zeros((len(packed) // HASH_BYTES, 8), np.uint8)
+    out[:, :HASH_BYTES] = packed.reshape(-1, HASH_BYTES)
+    return out.view(">u8").ravel().astype(np.uint64)
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
     """doc_id and its shingle hashes as bytes."""
 
     def make(ids, values, row, n):
         ends = np.cumsum(np.bincount(row, minlength=n))
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array([values[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary())], ["doc_id", "shingles"])
+            [ids, pa.array([_packed(values[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary())], ["doc_id", "shingles"])
 
     return _shingled(docs, words, "doc_id bigint, shingles binary", make)
 
@@ -133,7 +146,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             hit = []
             for x, y in zip(batch.column("a_set"), batch.column("b_set")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
+                x, y = (_unpacked(np.frombuffer(s.as_buffer(), np.uint8)) for s in (x, y))
                 both = np.concatenate([x, y])
                 both.sort(kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
@@ -155,15 +168,29 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     firsts = candidates.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = settled(_similar(firsts, sets, percent))
     groups = component_ids(links)
-    labelled = candidates.select("key", "doc_id").join(groups, "doc_id", "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id"))
-    mixed = (labelled.groupBy("key").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"))
-             .where("least < most").select("key"))
-    apart = settled(labelled.join(mixed, "key", "left_semi"))
+    # Copies that are too far from the first may be near another one: a second centre leaves few of them apart.
+    apart = _apart(candidates, groups)
+    if apart.isEmpty():
+        return groups
+    centres = apart.groupBy("key").agg(F.min_by(F.struct("doc_id", "component_id"), F.xxhash64("doc_id")).alias("centre"))
+    met = (apart.join(centres, "key").where("component_id <> centre.component_id")
+           .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
+    links = links.union(settled(_similar(met, sets, percent)))
+    groups = component_ids(links)
+    apart = _apart(candidates, groups)
     if apart.isEmpty():
         return groups
     left = apart.select("key", F.col("doc_id").alias("a"), F.col("component_id").alias("a_group"))
     right = apart.select("key", F.col("doc_id").alias("b"), F.col("component_id").alias("b_group"))
-    rest = left.join(right, "key").where("a < b AND a_group <> b_group").select("a", "b").distinct().join(firsts, ["a", "b"], "left_anti")
+    rest = left.join(right, "key").where("a < b AND a_group <> b_group").select("a", "b").distinct()
     more = settled(_similar(rest, sets, percent))
     return groups if more.isEmpty() else component_ids(links.union(more))
+
+
+def _apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """(key, doc_id, component_id) of the signatures whose documents are not all in one group."""
+    labelled = candidates.select("key", "doc_id").join(groups, "doc_id", "left").withColumn(
+        "component_id", F.coalesce("component_id", "doc_id"))
+    mixed = (labelled.groupBy("key").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"))
+             .where("least < most").select("key"))
+    return settled(labelled.join(mixed, "key", "left_semi"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gridstats.llm.batches import hashed_words, split_words, text_slices, whole_windows, window_hashes
 from gridstats.llm.components import settled, shared_keys
 
-ANCHOR_WORDS = 5
+ANCHOR_WORDS = 6
 SHARD_WORDS = 200_000
 
 
@@ -122,8 +122,10 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
             hashes, counts = hashed_words([split_words(t) for t in part.column("text").to_pylist()])
             key, start, windows, row = anchored_passages(hashes, counts, size)
             shared = np.zeros(len(key), bool)
-            for i, (a, b) in enumerate(zip(*(np.searchsorted(row, np.arange(part.num_rows), side) for side in ("left", "right")))):
-                shared[a:b] = np.isin(key[a:b].view(np.int64), part.column("keys")[i].values.to_numpy())
+            ends = np.searchsorted(row, np.arange(part.num_rows), "right").tolist()
+            for own, a, b in zip(part.column("keys"), [0, *ends], ends):
+                if own.is_valid:
+                    shared[a:b] = np.isin(key[a:b].view(np.int64), own.values.to_numpy())
             key, start, windows, row = key[shared], start[shared], windows[shared], row[shared]
             short = hashes.astype("<u4")
             words = [short[a : a + n + size - 1].tobytes() for a, n in zip(start.tolist(), windows.tolist())]
@@ -167,7 +169,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     """`docs` with n_words, n_removed and kept_text (the words that stay, with one space between); doc_id is a whole number."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keys = settled(shared_keys(_anchors(texts, size)).groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
-    found = _shared_passages(texts.join(keys, "doc_id"), size)
+    # A left join, as at the end, so that Spark shuffles the texts once and reads them twice.
+    found = _shared_passages(texts.join(keys, "doc_id", "left"), size)
     distinct = found.groupBy("id", "key", "words").agg(F.min("doc_id").alias("first"))
     firsts = _first_documents(distinct, size)
     earlier = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i))
