@@ -228,7 +228,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, rate: float = 0.1, seed: in
 def decode_texts(encoded: DataFrame, model: PieceModel, ids_col: str = "piece_ids") -> DataFrame:
     """`encoded` with `text` in place of its piece ids."""
     rest = [c for c in encoded.columns if c not in (ids_col, "text")]
-    schema = encoded.select(*rest, F.lit("").cast("string").alias("text")).schema
+    schema = encoded.select(*rest, F.lit(None).cast("string").alias("text")).schema
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
