@@ -16,8 +16,16 @@ def fixed6(x: Column | str) -> Column:
     """Exactly six decimals, rounded half-even from the exact binary value.
 
     No thousands separator and no exponent: 0.0078125 gives '0.007812'.
+    Large values are written in two parts, as the formatter keeps only about
+    17 digits: the whole part, and the fraction, which may round up to one.
     """
-    return F.call_function("format_number", _col(x), F.lit("0.000000"))
+    x = _col(x)
+    plain = lambda v: F.call_function("format_number", v, F.lit("0.000000"))
+    whole = F.floor(F.abs(x))
+    fraction = plain(F.abs(x) - whole.cast("double"))
+    parts = F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")),
+                     (whole + F.substring(fraction, 1, 1).cast("long")).cast("string"), F.substring(fraction, 2, 7))
+    return F.when(F.abs(x).between(1e6, 9e18), parts).otherwise(plain(x))
 
 
 def csv_field(x: Column | str) -> Column:

@@ -10,7 +10,9 @@ BOM = "\ufeff"
 # One CSV field after its comma: either a double-quoted run (where "" stands
 # for a quote) or anything up to the next comma.  Lines get a leading comma,
 # so every field, the first included, follows one and no match is empty.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers never give back what they took: fields of any length need no
+# stack, and a quoted run without its closing quote ends at the next comma.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def _col(c: Column | str) -> Column:

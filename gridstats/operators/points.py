@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridstats.functions import month_start_ns, shortest_decimal, year_start_ns
+from gridstats.functions import epoch_micros, month_start_ns, shortest_decimal, year_start_ns
 
 FIELDS = ("carbon_mean", "carbon_min", "carbon_max", "cfe_mean", "cfe_min", "cfe_max")
 IDENTITY = ("bucket", "measurement", "zone_id", "time_ns")
@@ -78,11 +78,14 @@ def latest_points(writes: DataFrame) -> DataFrame:
 
 
 def retain(points: DataFrame, as_of, days: int = 0) -> DataFrame:
-    """Points at or after as_of minus `days` days; 0 days keeps every point."""
+    """Points at or after as_of minus `days` days; 0 days keeps every point.
+
+    as_of is a UTC time without zone, as text or datetime, or a column of instants.
+    """
     if days == 0:
         return points
-    as_of_col = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("timestamp")
-    cutoff = F.unix_micros(as_of_col) * F.lit(1000) - F.lit(int(days) * 86_400 * NANOS_PER_SECOND)
+    micros = F.unix_micros(as_of) if isinstance(as_of, F.Column) else epoch_micros(F.lit(str(as_of)).cast("timestamp_ntz"))
+    cutoff = micros * F.lit(1000) - F.lit(int(days) * 86_400 * NANOS_PER_SECOND)
     return points.where(F.col("time_ns") >= cutoff)
 
 

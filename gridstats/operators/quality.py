@@ -16,7 +16,7 @@ from gridstats.functions.text import csv_fields
 from gridstats.operators.filters import filter_yearly_by_id
 from gridstats.schema import HEADER_LINE
 from gridstats.sources import DEFAULT_CSV_FOLDER
-from gridstats.sources.csv import accepted_lines, csv_files_in, line_kind, spread_if_narrow
+from gridstats.sources.csv import accepted_lines, csv_files_in, line_kind
 from gridstats.sources.landing import is_result_file
 
 # Data-line defects, in the order a line is reported by its first one.
@@ -48,7 +48,7 @@ def reading_quality_report(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -
     status comes from the first line inside the same aggregate, so no join
     is needed.  Counts by kind and defect are 0 unless the file is accepted.
     """
-    flagged = _with_defects(spread_if_narrow(csv_files_in(lines, folder)))
+    flagged = _with_defects(csv_files_in(lines, folder))
     is_data = F.col("kind") == "data"
     valid = is_data & ~(F.col("bad_time") | F.col("no_zone") | F.col("bad_carbon") | F.col("bad_cfe"))
 
@@ -80,7 +80,7 @@ def reading_quality_report(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -
 
 def quarantine_bad_lines(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Data lines of accepted files that the yearly report cannot use, with the first failing test."""
-    df = accepted_lines(csv_files_in(lines, folder).where(~is_result_file("file_path")), spread=True)
+    df = accepted_lines(csv_files_in(lines, folder).where(~is_result_file("file_path")))
     d = _with_defects(df).where(F.col("kind") == "data")
     reason = (F.when(F.col("bad_time"), "time").when(F.col("no_zone"), "zone_id")
               .when(F.col("bad_carbon"), "carbon").when(F.col("bad_cfe"), "cfe"))
@@ -111,7 +111,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
 def zone_hour_coverage(readings: DataFrame) -> DataFrame:
     """Per zone and year: distinct clock hours with a valid reading, against the hours of the year."""
     valid = filter_yearly_by_id(readings)
-    hours = valid.select("zone_id", F.year("ts").alias("year"), F.date_trunc("hour", "ts").alias("h")).distinct()
+    hours = valid.select("zone_id", F.year("ts").alias("year"), F.to_date("ts").alias("day"), F.hour("ts").alias("hour")).distinct()
     out = hours.groupBy("zone_id", "year").agg(F.count(F.lit(1)).alias("hours_covered"))
     leap = ((F.col("year") % 4 == 0) & (F.col("year") % 100 != 0)) | (F.col("year") % 400 == 0)
     in_year = F.when(leap, F.lit(8784)).otherwise(F.lit(8760))

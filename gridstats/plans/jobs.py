@@ -103,9 +103,10 @@ def yearly_points_job(spark: SparkSession, readings: DataFrame, store: PointStor
 
 def monthly_points_job(spark: SparkSession, readings: DataFrame, store: PointStore, countries=("IT",),
                        bucket: str = "Q2") -> DataFrame:
-    """Untagged monthly_carbon_stats points of the countries' monthly means, written to the bucket."""
-    monthly = reports.monthly_report(readings, countries).withColumn("country", F.lit(countries[0]))
-    points = _materialise(monthly_points(monthly, countries, tagged=False).select(
+    """Untagged monthly_carbon_stats points of the countries' pooled monthly means, written to the bucket."""
+    pool = "+".join(countries)  # one series for all of them
+    monthly = reports.monthly_report(readings, countries).withColumn("country", F.lit(pool))
+    points = _materialise(monthly_points(monthly, (pool,), tagged=False).select(
         "measurement", "time_ns", "carbon_mean", "cfe_mean"))
     write_points(store, points.withColumn("zone_id", F.lit(None).cast("string")), bucket)
     return points
@@ -153,7 +154,7 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     bad.write.mode("overwrite").parquet(quarantine)
     if skipped is not None:
         skipped_files(lines, folder).write.mode("overwrite").parquet(skipped)
-    return spark.read.parquet(table).select(*INGEST_COLUMNS)
+    return spark.read.schema(good.schema).parquet(table).select(*INGEST_COLUMNS)
 
 
 def quarantine_job(spark: SparkSession, lines: DataFrame, table: str, folder: str | None = None) -> DataFrame:

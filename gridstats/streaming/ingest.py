@@ -4,13 +4,12 @@ The file source records which files each micro-batch read; foreachBatch
 parses the batch with the batch ingest rules (a file always arrives whole
 in one batch, so its header is checked inside the batch) and writes:
 
-* typed rows of valid time to `table`, partitioned by country and year
-  and by the ingest batch, with dynamic partition overwrite;
-* lines with an invalid time to `quarantine`.
+* lines with an invalid time to `quarantine`, partitioned by ingest batch;
+* typed rows of valid time to `table`, partitioned by ingest batch, country and year.
 
-A commit marker is written last.  A batch replayed after a failure before
-its marker rewrites exactly its own partitions; a replay of a committed
-batch does nothing, so readers never see a line twice.
+A batch is written aside and its folder renamed into the table as the last
+step.  Readers, streams included, see a batch whole or not at all; a batch
+replayed after a failure is written anew, and one already there is left alone.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from gridstats.sources import DEFAULT_CSV_FOLDER
 from gridstats.sources.text import number_lines
 
 BATCH_COL = "ingest_batch"
-COMMITS = "_ingest_commits"
+STAGING = "_ingest_staging"
 
 INGESTED_SCHEMA = T.StructType(
     [T.StructField("file_path", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -37,8 +36,8 @@ INGESTED_SCHEMA = T.StructType(
 )
 
 
-def _marker(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/{COMMITS}/{batch_id:012d}"
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
@@ -50,19 +49,20 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
     here: every file is whole within its batch.
     """
     spark = batch.sparkSession
-    marker = _marker(table, batch_id)
-    if fs.exists(spark, marker):
+    committed = _batch_folder(table, batch_id)
+    if fs.exists(spark, committed):
         return
     if "line_no" not in batch.columns:
         batch = number_lines(batch)
     batch = batch.persist()
     good, bad = ingest_rows(batch, folder)
     stamp = F.lit(batch_id).cast("long").alias(BATCH_COL)
-    (good.select("*", stamp).hint("rebalance", "country", "year").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("country", "year", BATCH_COL).parquet(table))
+    staged = f"{table.rstrip('/')}/{STAGING}/{batch_id}"
+    (good.hint("rebalance", "country", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
+        .partitionBy("country", "year").parquet(staged))
     (bad.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COL).parquet(quarantine))
-    fs.filesystem(spark, marker).create(fs.hadoop_path(spark, marker), True).close()
+    fs.replace_file(spark, staged, committed)
     batch.unpersist()
 
 

@@ -4,7 +4,9 @@ The watermark is the latest reading time seen minus an allowed lateness.
 Per file country and month, a stateful step sums both measures; when the
 watermark passes the end of the month, an event-time timeout emits the
 month's final means once and drops its state.  Readings that arrive for a
-month already closed are dropped.  Emitted rows are appended to a Parquet
+month already closed are dropped.  Spark itself drops every row older than its
+watermark, even of a month still open, so its watermark stays a month behind
+the one that closes months.  Emitted rows are appended to a Parquet
 table through the exactly-once file sink.
 """
 
@@ -34,7 +36,11 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _make_close_months():
+# The longest month: no row of an open month is older than the latest time minus the lateness and this.
+MONTH_MS = 31 * 86_400_000
+
+
+def _make_close_months(month_ms: int = MONTH_MS):
     # Built in a closure so the function ships to Python workers by value.
     def month_end_ms(period: str) -> int:
         y, m = int(period[:4]), int(period[5:7])
@@ -51,7 +57,7 @@ def _make_close_months():
                                 "cfe_mean": [f / n], "row_count": [n]})
             return
         end = month_end_ms(period)
-        closed = state.getCurrentWatermarkMs() >= end
+        closed = state.getCurrentWatermarkMs() + month_ms >= end
         c = f = 0.0
         n = 0
         for pdf in batches:
@@ -66,7 +72,7 @@ def _make_close_months():
             c0, f0, n0 = state.get
             c, f, n = c + c0, f + f0, n + n0
         state.update((c, f, n))
-        state.setTimeoutTimestamp(end)
+        state.setTimeoutTimestamp(end - month_ms)
 
     return close_months
 
@@ -76,7 +82,7 @@ def closed_month_updates(readings_stream: DataFrame, lateness: str = "14 days")
     rows = filter_monthly(readings_stream).select(
         "country", month_key("ts").alias("period"), utc_instant("ts").alias("event_time"),
         "carbon_direct", "cfe_pct",
-    ).withWatermark("event_time", lateness)
+    ).withWatermark("event_time", f"{lateness} {MONTH_MS} milliseconds")
     return rows.groupBy("country", "period").applyInPandasWithState(
         _make_close_months(), CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from gridstats.plans.jobs import INGEST_COLUMNS, ingest_rows
@@ -144,10 +146,45 @@ def test_watermark_closes_months_and_drops_late_rows(spark):
 
     _land(readings([("2021-01-10 00:00:00", 10.0, 50.0), ("2021-01-20 00:00:00", 20.0, 60.0)]), landing, "a.parquet")
     run()
-    _land(readings([("2021-02-20 00:00:00", 30.0, 70.0)]), landing, "b.parquet")
+    _land(readings([("2021-02-10 00:00:00", 30.0, 70.0)]), landing, "b.parquet")
+    run()
+    # 26 days behind the latest reading, but January is open until 14 February.
+    _land(readings([("2021-01-15 00:00:00", 60.0, 40.0)]), landing, "late.parquet")
+    run()
+    _land(readings([("2021-02-20 00:00:00", 30.0, 70.0)]), landing, "later.parquet")
     run()
     _land(readings([("2021-01-31 00:00:00", 999.0, 0.0)]), landing, "c.parquet")
     run()
     closed = [(r["country"], r["period"], r["carbon_mean"], r["cfe_mean"], r["row_count"])
               for r in watermark.read_closed_months(spark, f"{root}/closed").collect()]
-    assert closed == [("IT", "2021_01", 15.0, 55.0, 2)]
+    assert closed == [("IT", "2021_01", 30.0, 50.0, 3)]
+
+
+def test_monthly_means_count_a_replayed_ingest_batch_once(spark, monkeypatch):
+    from gridstats.schema import HEADER_LINE
+    from gridstats.sinks import fs
+    from gridstats.streaming import ingest, monthly
+
+    root = tempfile.mkdtemp(prefix="gridstats-replay-")
+    table = f"{root}/table"
+
+    def lines(*values):
+        data = [f"2021-01-0{i + 1} 00:00:00,Italy,Italy,IT,{v},1,50,1,x,false," for i, v in enumerate(values)]
+        rows = [("/data/csv/hourly/IT_2021_1.csv", i + 1, x) for i, x in enumerate((HEADER_LINE, *data))]
+        return spark.createDataFrame(rows, "file_path string, line_no long, line string")
+
+    def means():
+        monthly.start_monthly_means(ingest.ingested_stream(spark, table), f"{root}/cp", f"{root}/means").awaitTermination()
+        return [r.carbon_mean for r in monthly.read_monthly_means(spark, f"{root}/means").collect()]
+
+    ingest.ingest_batch(lines(20.0), 0, table, f"{root}/bad")
+    assert means() == [20.0]
+    with monkeypatch.context() as stopped:
+        # Stops the job after it has written a batch and before it publishes it.
+        stopped.setattr(fs, "replace_file", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        with pytest.raises(OSError):
+            ingest.ingest_batch(lines(40.0, 60.0), 1, table, f"{root}/bad")
+    assert means() == [20.0]
+    for _ in range(2):
+        ingest.ingest_batch(lines(40.0, 60.0), 1, table, f"{root}/bad")
+    assert means() == [40.0]
