@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridstats.session import checkpoint_dir
+from gridstats.session import new_work_dir
 
 
 def settled(frame: DataFrame) -> DataFrame:
-    """The frame, computed once and kept in the cluster's shared checkpoint folder, which outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(checkpoint_dir(frame.sparkSession))
-    return frame.checkpoint()
+    """The frame, computed once and kept as a table in the cluster's shared checkpoint folder, which outlives any executor.
+
+    Spark knows the size of such a table, so a small one is broadcast where it is joined.
+    """
+    path = new_work_dir(frame.sparkSession, "settled")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def shared_keys(rows: DataFrame) -> DataFrame:

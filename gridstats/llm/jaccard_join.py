@@ -51,7 +51,7 @@ def size_bands(most: int) -> np.ndarray:
     """The largest set size of each band, up to one that holds `most`."""
     out = [9]
     while out[-1] < most:
-        out.append(out[-1] * 13 // 10 + 1)
+        out.append(out[-1] * 3 // 2 + 1)
     return np.array(out)
 
 
@@ -63,7 +63,7 @@ def signatures(values: np.ndarray, row: np.ndarray, rows: int, percent: int) ->
     # A set near the top of its band may be like one just above, and then joins that band too.
     above = (sizes > 0) & (100 * sizes >= percent * (tops[own] + 1))
     spread, out, out_row = mix(values), [], []
-    tops = np.r_[tops, tops[-1] * 13 // 10 + 1]
+    tops = np.r_[tops, tops[-1] * 3 // 2 + 1]
     for band, chosen in ((own, sizes > 0), (own + 1, above)):
         top = tops[band]
         differences = 2 * top * (100 - percent) // (100 + percent)
