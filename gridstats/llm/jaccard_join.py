@@ -67,9 +67,12 @@ def signatures(values: np.ndarray, row: np.ndarray, rows: int, percent: int) ->
     for band, chosen in ((own, sizes > 0), (own + 1, above)):
         top = tops[band]
         differences = 2 * top * (100 - percent) // (100 + percent)
-        for plain, slack, parts, kept in ((True, 0, 1, 1), (False, 0, 3, 2), (False, 1, 2, 1)):
-            fits = chosen & (differences == 0 if plain else (differences > 0) & ((top < SMALL) == (slack == 0)))
-            first = np.where(fits, (1 if plain else differences // 2 + 1 + slack), 0)
+        # Spare parts let most sets leave out their empty ones, which would match those of any other set.
+        spare = np.where(top < SMALL, 0, 1 + differences * differences // (4 * top))
+        same, small = differences == 0, top < SMALL
+        for fits, parts, kept in ((same, 1, 1), (~same & small, 3, 2), (~same & ~small, 2, 1)):
+            fits = fits & chosen
+            first = np.where(fits, np.where(same, 1, differences // 2 + 1 + spare), 0)
             base = np.r_[0, np.cumsum(first * parts)]
             use = fits[row]
             r, x = row[use], spread[use]
@@ -79,11 +82,12 @@ def signatures(values: np.ndarray, row: np.ndarray, rows: int, percent: int) ->
             sums, filled = sums.reshape(-1, parts), filled.reshape(-1, parts)
             part_row = np.repeat(np.arange(rows), first)
             number = np.arange(len(part_row)) - (base[:-1] // parts)[part_row]
-            for n, choice in enumerate(combinations(range(parts), kept)):
-                some = filled[:, choice].any(1)
-                # Agreeing parts are one more than `slack`; if all of them may be empty, empty ones must count.
-                empties = np.bincount(part_row[~some], minlength=rows)
-                emit = some | (empties > slack)[part_row]
+            choices = list(combinations(range(parts), kept))
+            hollow = ~np.all([filled[:, choice].any(1) for choice in choices], axis=0)
+            # One part more than the spare ones agrees; if all of these may be hollow, empty choices must count.
+            all_count = np.bincount(part_row[hollow], minlength=rows) > spare
+            for n, choice in enumerate(choices):
+                emit = filled[:, choice].any(1) | all_count[part_row]
                 tag = (band[part_row] * 8 + n).astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)
                 out.append(mix(sums[:, choice].sum(1, dtype=np.uint64) ^ mix(tag))[emit])
                 out_row.append(part_row[emit])

@@ -269,3 +269,15 @@ def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_similar_sets_share_a_signature(percent):
+    rng = np.random.default_rng(1)
+    for size in [3, 9, 12, 40, 99, 140, 160, 230, 400, 1500] * 5:
+        most = size * (100 - percent) // (100 + percent)  # replaced elements that leave the sets similar
+        replaced = int(rng.integers(0, most + 1))
+        a = rng.integers(0, 2**63, size, dtype=np.uint64)
+        for b in (np.r_[a[replaced:], rng.integers(0, 2**63, replaced, dtype=np.uint64)], a[: -(-size * percent // 100)]):
+            found, row = jaccard_join.signatures(np.r_[a, b], np.repeat([0, 1], [len(a), len(b)]), 2, percent)
+            assert len(np.intersect1d(found[row == 0], found[row == 1]))
