@@ -280,7 +280,7 @@ def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_source.drop_header_rows(_lines(spark, data_dir))
 
 
-DROP_HEADER_ROWS_SQL = f"SELECT l.file_path, l.line_no, l.line FROM ({LINES}) l LEFT JOIN ({HEADERS}) h USING (file_path) WHERE h.header IS NULL OR l.t <> h.header"
+DROP_HEADER_ROWS_SQL = f"SELECT l.file_path, l.line_no, l.line FROM ({LINES}) l LEFT JOIN ({HEADERS}) h USING (file_path) WHERE l.line_no <> 1 AND (h.header IS NULL OR l.t <> h.header)"
 
 
 def scan_text_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,14 +56,14 @@ def _with_own_header(lines: DataFrame) -> DataFrame:
 
 
 def drop_header_rows(lines: DataFrame) -> DataFrame:
-    """Every line except those equal to their own file's header.
+    """Every line except each file's first and those equal to it.
 
     A line is compared after dropping one trailing CR; the header is the
     file's first line without its CR and byte-order mark.  Each file is
     compared only with its own header, and kept lines are unchanged.
     """
     df = _with_own_header(lines)
-    return df.where(strip_cr(F.col("line")) != F.col("_own_header")).select(
+    return df.where((F.col("line_no") != 1) & (strip_cr(F.col("line")) != F.col("_own_header"))).select(
         "file_path", "line_no", "line"
     )
 
@@ -71,7 +71,7 @@ def drop_header_rows(lines: DataFrame) -> DataFrame:
 def scan_text_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
     """Positional rows: CSV fields of each line that is neither blank nor its file's header."""
     df = _with_own_header(csv_files_in(lines, folder)).withColumn(TEXT, strip_cr(F.col("line")))
-    df = df.where((F.col(TEXT) != "") & (F.col(TEXT) != F.col("_own_header")))
+    df = df.where((F.col("line_no") != 1) & (F.col(TEXT) != "") & (F.col(TEXT) != F.col("_own_header")))
     return df.select("file_path", "line_no", csv_fields(F.col(TEXT)).alias("fields"))
 
 

@@ -142,7 +142,7 @@ UPSERT_POINTS = """SELECT bucket, measurement, zone_id, time_ns, write_id, batch
 FROM (SELECT *, row_number() OVER (PARTITION BY bucket, measurement, zone_id, time_ns ORDER BY written_at DESC, write_id DESC) AS rn FROM point_log) p WHERE rn = 1"""
 
 TEXT_ROWS = f"""SELECT l.file_path, l.line_no, {fields('l.t')} AS fields FROM ({LINES}) l JOIN ({HEADERS}) h USING (file_path)
- WHERE {in_folder('l.file_path', CSV_FOLDER)} AND suffix(l.file_path, '.csv') AND l.t <> '' AND l.t <> h.header"""
+ WHERE {in_folder('l.file_path', CSV_FOLDER)} AND suffix(l.file_path, '.csv') AND l.line_no <> 1 AND l.t <> '' AND l.t <> h.header"""
 
 MONTH_KEY_OR_RAW = f"SELECT file_path, line_no, coalesce(strftime({parse_ts('fields[1]')}, '%Y_%m'), fields[1]) AS period FROM ({TEXT_ROWS}) x"
 
