@@ -552,6 +552,23 @@ def retain_points(spark: SparkSession, data_dir: str, as_of=None, days: int = 0)
 RETAIN_POINTS_SQL = UPSERT_POINTS
 
 
+def expire_points_per_bucket(spark: SparkSession, data_dir: str, as_of: str = "2026-01-01 00:00:00",
+                             retention_days: dict[str, int] | None = None) -> DataFrame:
+    """The stored points that each bucket's own retention keeps; by default Q1 keeps all and Q2 three years."""
+    store = PointStore(spark, new_work_dir(spark, "point-store"))
+    for bucket, days in (retention_days or {"Q1": 0, "Q2": 1096}).items():
+        store.ensure_bucket(bucket, days)
+    store.merge(datasets.point_log(spark, data_dir))
+    store.expire_by_bucket(as_of)
+    return store.read()
+
+
+EXPIRE_POINTS_PER_BUCKET_SQL = (
+    f"SELECT * FROM ({UPSERT_POINTS}) p WHERE bucket <> 'Q2' "
+    "OR time_ns >= (epoch_us(TIMESTAMP '2026-01-01 00:00:00') - 1096 * 86400000000) * 1000"
+)
+
+
 def export_points(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = upsert_points(spark, data_dir)
     folder = f"{new_work_dir(spark, 'export')}/lines"

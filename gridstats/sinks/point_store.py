@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridstats.functions import epoch_micros
+from gridstats.functions.keys import NANOS_PER_DAY
+from gridstats.operators.joins import broadcast_if_small
 from gridstats.operators.points import POINT_SCHEMA, latest_points, line_protocol, retain
 from gridstats.sinks.versioned import VersionedTable
 
@@ -61,6 +64,19 @@ class PointStore:
         return self.points.write(retain(self.read(), as_of, days))
 
 
+    def expire_by_bucket(self, as_of: str) -> int:
+        """Delete points older than as_of (UTC) minus their bucket's own retention; returns the new snapshot.
+
+        Buckets created with 0 days, or never created, keep every point.
+        """
+        days = self.buckets.read().select("bucket", "retention_days")
+        limit = epoch_micros(F.lit(as_of).cast("timestamp_ntz")) * 1000 - F.col("retention_days") * F.lit(NANOS_PER_DAY)
+        stored = self.read()
+        kept = stored.join(broadcast_if_small(days), "bucket", "left").where(
+            (F.coalesce("retention_days", F.lit(0)) == 0) | (F.col("time_ns") >= limit))
+        return self.points.write(kept.select(*stored.columns))
+
+
 def export_lines(points: DataFrame, folder: str | None = None,
                  sender: Callable[[str, Iterable[str]], None] | None = None) -> DataFrame:
     """Line protocol of stored points, written per bucket and/or sent from executors.
