@@ -21,12 +21,15 @@ def settled(frame: DataFrame) -> DataFrame:
 def shared_keys(rows: DataFrame) -> DataFrame:
     """Rows (key, doc_id) whose key another document has too, with `first`, the smallest doc_id that has it.
 
-    Counting happens before the shuffle, and the join back splits keys that very many documents
-    have, so no task holds all documents of a key.
+    Counting happens before the shuffle.  Two rows of a key are told by their smallest and largest
+    id; only keys with more are joined back to the rows, which splits those that very many
+    documents have, so no task holds all documents of a key.
     """
-    shared = (rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-              .where("first < last").select(F.col("key").alias("shared_key"), "first"))
-    return rows.join(shared, F.col("key") == F.col("shared_key")).drop("shared_key")
+    shared = settled(rows.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                     .where("first < last"))
+    pairs = shared.where("n = 2").select("key", F.explode(F.array("first", "last")).alias("doc_id"), "first")
+    many = shared.where("n > 2").select(F.col("key").alias("shared_key"), "first")
+    return pairs.union(rows.join(many, F.col("key") == F.col("shared_key")).select("key", "doc_id", "first"))
 
 
 def component_ids(links: DataFrame) -> DataFrame:

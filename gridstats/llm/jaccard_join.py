@@ -67,12 +67,15 @@ def signatures(values: np.ndarray, row: np.ndarray, rows: int, percent: int) ->
     for band, chosen in ((own, sizes > 0), (own + 1, above)):
         top = tops[band]
         differences = 2 * top * (100 - percent) // (100 + percent)
-        # Spare parts let most sets leave out their empty ones, which would match those of any other set.
-        spare = np.where(top < SMALL, 0, 1 + differences * differences // (4 * top))
+        # Parts beyond those that differences can spoil let most sets leave out their empty ones,
+        # which would match those of any other set.
+        added = np.where(top < SMALL, 0, 1 + differences * differences // (4 * top))
+        largest = np.minimum(top, sizes * 100 // percent)  # that a similar set of this band can be
+        own_differences = (sizes + largest) * (100 - percent) // (100 + percent)
         same, small = differences == 0, top < SMALL
         for fits, parts, kept in ((same, 1, 1), (~same & small, 3, 2), (~same & ~small, 2, 1)):
             fits = fits & chosen
-            first = np.where(fits, np.where(same, 1, differences // 2 + 1 + spare), 0)
+            first = np.where(fits, np.where(same, 1, differences // 2 + 1 + added), 0)
             base = np.r_[0, np.cumsum(first * parts)]
             use = fits[row]
             r, x = row[use], spread[use]
@@ -85,7 +88,7 @@ def signatures(values: np.ndarray, row: np.ndarray, rows: int, percent: int) ->
             choices = list(combinations(range(parts), kept))
             hollow = ~np.all([filled[:, choice].any(1) for choice in choices], axis=0)
             # One part more than the spare ones agrees; if all of these may be hollow, empty choices must count.
-            all_count = np.bincount(part_row[hollow], minlength=rows) > spare
+            all_count = np.bincount(part_row[hollow], minlength=rows) > first - 1 - own_differences // 2
             for n, choice in enumerate(choices):
                 emit = filled[:, choice].any(1) | all_count[part_row]
                 tag = (band[part_row] * 8 + n).astype(np.uint64) << np.uint64(32) | number.astype(np.uint64)
@@ -131,33 +134,60 @@ def _unpacked(packed: np.ndarray) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def _sketch(values: np.ndarray) -> bytes:
+    """One bit for each remainder of the values: whether it occurs an odd number of times.  Long enough for a bit per value."""
+    bits = 1 << max(6, int(len(values) - 1).bit_length())
+    odd = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def _least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """A number of elements that the sets of two sketches differ in at least: each one changes one bit."""
+    while len(x) != len(y):  # the longer one folds to what fewer remainders give
+        x, y = sorted((x, y), key=len)
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id and its shingle hashes as bytes."""
+    """doc_id, its shingle hashes as bytes, their number and their sketch."""
 
     def make(ids, values, row, n):
-        ends = np.cumsum(np.bincount(row, minlength=n))
+        sizes = np.bincount(row, minlength=n)
+        sets = np.split(values, np.cumsum(sizes)[:-1])
         return pa.RecordBatch.from_arrays(
-            [ids, pa.array([_packed(values[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary())], ["doc_id", "shingles"])
+            [ids, pa.array(map(_packed, sets), pa.binary()), pa.array(sizes, pa.int64()), pa.array(map(_sketch, sets), pa.binary())],
+            ["doc_id", "shingles", "size", "sketch"])
 
-    return _shingled(docs, words, "doc_id bigint, shingles binary", make)
+    return _shingled(docs, words, "doc_id bigint, shingles binary, size bigint, sketch binary", make)
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+def _joined(pairs: DataFrame, sets: DataFrame, columns: list[str], test) -> DataFrame:
+    """The pairs (a, b) for which test(row of a, row of b) holds, each given as the values of `columns`."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hit = []
-            for x, y in zip(batch.column("a_set"), batch.column("b_set")):
-                x, y = (_unpacked(np.frombuffer(s.as_buffer(), np.uint8)) for s in (x, y))
-                both = np.concatenate([x, y])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                hit.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(hit, pa.bool_()))
+            x, y = (zip(*(batch.column(f"{name}_{c}").to_pylist() for c in columns)) for name in "ab")
+            yield batch.select(["a", "b"]).filter(pa.array(map(test, x, y), pa.bool_()))
+
+    return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, "a bigint, b bigint")
 
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a bigint, b bigint")
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar.  Sketches, far shorter than sets, first rule out most of the others."""
+
+    def may_be(x, y) -> bool:
+        least = _least_difference(*(np.frombuffer(s, np.uint8) for _, s in (x, y)))
+        return (100 + percent) * least <= (100 - percent) * (x[0] + y[0])
+
+    def are(x, y) -> bool:
+        both = np.concatenate([_unpacked(np.frombuffer(s, np.uint8)) for s, in (x, y)])
+        both.sort(kind="stable")
+        common = int((both[1:] == both[:-1]).sum())
+        return 100 * common >= percent * (len(both) - common)
+
+    return _joined(settled(_joined(pairs, sets, ["size", "sketch"], may_be)), sets, ["shingles"], are)
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -181,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
     links = links.union(settled(_similar(met, sets, percent)))
     groups = component_ids(links)
-    apart = _apart(candidates, groups)
+    apart = _apart(apart, groups)
     if apart.isEmpty():
         return groups
     left = apart.select("key", F.col("doc_id").alias("a"), F.col("component_id").alias("a_group"))
