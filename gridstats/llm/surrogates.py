@@ -10,7 +10,7 @@ which can be undone with the key and so never joins two values.  Digits stay dig
 letters of the same case; a card number that passed its check still does; an address stays one.
 Names come from lists by gender and script, chosen by a keyed hash of each name's word, so
 "Mrs Anna Berg" and "Mrs Berg" stay one person.  Words that meet in one surrogate within a
-document are told apart by taking the next free one.
+document are told apart by further names joined to it, however many there are.
 
 A null text stays null; texts without personal data are unchanged.  Nothing is shuffled.
 """
@@ -123,40 +123,47 @@ def _name_words(name: Column) -> Column:
         F.when(i < F.size(words) - 1, gender).otherwise("family").alias("kind"), w.alias("word")))
 
 
-def _listed(script: str, kind: str, n: Column) -> Column:
-    """The n-th surrogate of a list; after its single names come hyphenated pairs."""
-    names = F.array(*map(F.lit, NAMES[script][kind]))
-    size = len(NAMES[script][kind])
-    pair = n - size
-    return F.when(n < size, names[n]).otherwise(F.concat_ws("-", names[F.pmod(pair, F.lit(size))], names[F.floor(pair / size).cast("int")]))
+def _listed(word: Column, key: str) -> Column:
+    """The list of a name word and its place there by a keyed hash, or the next place if the name there is the word itself."""
+    lists = F.lit(None).cast("array<string>")
+    for script, kinds in NAMES.items():
+        for kind, names in kinds.items():
+            lists = F.when((word["script"] == script) & (word["kind"] == kind), F.array(*map(F.lit, names))).otherwise(lists)
+
+    def place(names: Column) -> Column:
+        n = F.pmod(F.xxhash64(F.lit(key), word["word"]), F.size(names)).cast("int")
+        return F.struct(names.alias("names"), F.when(names[n] == word["word"], F.pmod(n + 1, F.size(names))).otherwise(n).alias("place"))
+
+    return _bind(lists, place)
 
 
 def _name_table(hits: Column, key: str) -> Column:
-    """Surrogates by name word of one document, no two alike."""
+    """Surrogates by name word of one document, no two alike; null without names.
+
+    The first word that meets a listed name gets it.  The n-th after it gets the same one with n written behind it,
+    in base 8 with the list's first names as digits.  No listed name begins another, so these differ too.
+    """
+    words = F.flatten(F.transform(F.filter(hits, lambda h: h.rlike(f"^{NAME}$")), _name_words))
+    distinct = _bind(words, lambda all_: _bind(all_["word"], lambda texts: F.transform(
+        F.array_distinct(texts), lambda t: all_[(F.array_position(texts, t) - 1).cast("int")])))
 
-    def candidate(w: Column, step: Column) -> Column:
-        out = F.lit(None).cast("string")
-        for script, kinds in NAMES.items():
-            for kind, names in kinds.items():
-                most = len(names) * (len(names) + 1)
-                place = F.pmod(F.pmod(F.xxhash64(F.lit(key), w["word"]), F.lit(len(names))) + step, F.lit(most)).cast("int")
-                out = F.when((w["script"] == script) & (w["kind"] == kind), _listed(script, kind, place)).otherwise(out)
-        return out
+    def entry(w: Column, i: Column) -> Column:
+        return _bind(_listed(w, key), lambda at: F.struct(
+            at["names"][at["place"]].alias("base"), i.alias("i"), w["word"].alias("word"), at["names"].alias("names")))
 
-    def add(table: Column, w: Column) -> Column:
-        free = F.filter(F.transform(F.sequence(F.lit(0), F.size(table)), lambda step: candidate(w, step)),
-                        lambda c: ~F.exists(table, lambda used: used["value"] == c))
-        return F.concat(table, F.array(F.struct(w.alias("key"), F.coalesce(F.get(free, F.lit(0)), w["kind"]).alias("value"))))
+    def value(e: Column, n: Column) -> Column:
+        digits = F.regexp_extract_all(F.conv(n.cast("string"), 10, 8), F.lit("."), 0)
+        return F.when(n == 0, e["base"]).otherwise(F.concat(
+            e["base"], F.lower(F.array_join(F.transform(digits, lambda d: e["names"][d.cast("int")]), ""))))
 
-    named = F.filter(hits, lambda h: h.rlike(f"^{NAME}$"))
-    words = F.array_distinct(F.flatten(F.transform(named, _name_words)))
-    empty = F.array().cast("array<struct<key:struct<script:string,kind:string,word:string>,value:string>>")
-    return F.when(F.size(words) > 0, F.aggregate(words, empty, add)).otherwise(empty)
+    table = _bind(F.array_sort(F.transform(distinct, entry)), lambda rows: _bind(rows["base"], lambda bases: F.map_from_arrays(
+        rows["word"], F.transform(rows, lambda e, i: value(e, i + 1 - F.array_position(bases, e["base"]))))))
+    return F.when(F.size(words) > 0, table)
 
 
 def _name(value: Column, table: Column) -> Column:
     title = F.regexp_extract(value, r"^\p{L}+\.? ", 0)
-    words = F.transform(_name_words(value), lambda w: F.filter(table, lambda row: row["key"] == w)[0]["value"])
+    words = F.transform(_name_words(value), lambda w: F.try_element_at(table, w["word"]))
     return F.concat(title, F.array_join(words, " "))
 
 
@@ -164,16 +171,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text", cou
     """`docs` with surrogates in its text, and the number of values replaced (0 for null) in `count_col`."""
     is_a = lambda pattern, h: h.rlike(f"^(?:{pattern})$")
     found = docs.withColumns({"pii_hits": F.regexp_extract_all(text_col, F.lit(ANY), 0)})
-    named = found.withColumn("pii_names", _name_table(F.coalesce("pii_hits", F.array().cast("array<string>")), key))
 
-    def surrogate(h: Column) -> Column:
-        return (F.when(h.contains("@"), _permuted(h, key)).when(is_a(NAME, h), _name(h, F.col("pii_names")))
+    def surrogate(h: Column, names: Column) -> Column:
+        return (F.when(h.contains("@"), _permuted(h, key)).when(is_a(NAME, h), _name(h, names))
                 .when(is_a("[0-9a-f]{24,}|[0-9A-F]{24,}", h), _permuted(h, key, 6)).when(is_a(rf"(?:{_OCTET}\.){{3}}{_OCTET}", h), _address(h, key))
                 .when(is_a(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}", h), _number(h, key)).otherwise(_phone(h, key)))
 
-    rebuilt = F.array_join(F.zip_with(F.split(text_col, ANY, -1), F.transform("pii_hits", surrogate),
+    # Bound, so that the names of a document are told apart once and not for every hit.
+    changed = _bind(_name_table(F.col("pii_hits"), key), lambda names: F.transform("pii_hits", lambda h: surrogate(h, names)))
+    rebuilt = F.array_join(F.zip_with(F.split(text_col, ANY, -1), changed,
                                       lambda before, new: F.concat(before, F.coalesce(new, F.lit("")))), "")
-    return named.withColumns({
+    return found.withColumns({
         text_col: F.when(F.size("pii_hits") > 0, rebuilt).otherwise(F.col(text_col)),
         count_col: F.greatest(F.size("pii_hits"), F.lit(0)).cast("long"),
-    }).drop("pii_hits", "pii_names")
+    }).drop("pii_hits")

@@ -206,6 +206,14 @@ def test_surrogates(spark, odd):
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) and all(a != b for a, b in pairs)
 
 
+def test_every_name_has_its_own_surrogate(spark):
+    # Made up for the test: a register of 2,000 family names.
+    names = [f"Q{''.join(chr(97 + n // 26**k % 26) for k in range(3))}" for n in range(2_000)]
+    docs = spark.createDataFrame([(1, "\n".join(f"Mr {n}" for n in names))], DOC)
+    found = surrogates.replace_personal_data(docs, "k").first().text.split("\n")
+    assert len(set(found)) == len(names) and not {f"Mr {n}" for n in names} & set(found)
+
+
 def removed(of, size=13):
     seen, out = set(), []
     for i in sorted(of):
