@@ -5,6 +5,7 @@ import collections
 import hashlib
 import itertools
 import os
+import re
 import zlib
 
 import numpy as np
@@ -206,6 +207,24 @@ def test_surrogates(spark, odd):
     assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs}) and all(a != b for a, b in pairs)
 
 
+def test_surrogates_cover_whole_names_and_numbers(spark):
+    # Made up for the test: none of these people and numbers are real.
+    made = ["Mr John Michael Smith, Mr J. Smith and Mr O'Brien left. Smith's car; O'Brien said so. Herr Dr. von Berg-Klein, Klein.",
+            "+49 30 1234567", "+44 20 7946 0958", "+33 6 12 34 56 78", "06 12 34 56 78", "0049 30 1234567",
+            "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32 EUR"]
+    found = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(made)), DOC), "k").orderBy("doc_id").collect()
+    names = re.fullmatch(r"Mr (\w+) (\w+) (\w+), Mr ([A-Z])\. (\w+) and Mr (\w+) left\. (\w+)'s car; (\w+) said so\. "
+                         r"Herr Dr\. von (\w+)-(\w+), (\w+)\.", found[0].text).groups()
+    assert names[2] == names[4] == names[6] and names[5] == names[7] and names[9] == names[10] and names[3] != "J"
+    assert len(set(names)) == 7 and not set(names) & set(re.findall(r"\w+", made[0])) and found[0].n_replaced == 7
+    for old, new in zip(made[1:], found[1:]):
+        assert new.n_replaced == 1 and new.text[-6:] != old[-6:] and re.sub(r"\d", "0", re.sub("[A-Z]", "A", new.text)) == re.sub(
+            r"\d", "0", re.sub("[A-Z]", "A", old))
+    for r in found[6:]:
+        iban = r.text.removesuffix(" EUR").replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97 == 1
+
+
 def test_every_name_has_its_own_surrogate(spark):
     # Made up for the test: a register of 2,000 family names.
     names = [f"Q{''.join(chr(97 + n // 26**k % 26) for k in range(3))}" for n in range(2_000)]
