@@ -11,8 +11,9 @@ in one shard.  There a suffix automaton of the shard's distinct passages gives,
 each passage, the longest match and the first document that has it.
 
 Null and blank texts have no words and keep none.  Repeated passages within one document stay.
-Shards are cut at anchors and bounded in size; a passage that very many documents share
-is in its shard once.
+Shards are cut at anchors, and a passage that very many documents share is in its shard once.  An
+anchor whose distinct passages alone exceed a shard, such as a common phrase in ever new contexts, gets
+no automaton: its windows are compared one by one, dealt out by the whole window.
 """
 
 from __future__ import annotations
@@ -137,8 +138,8 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text", "keys").mapInArrow(find, PASSAGE).withColumn("id", F.xxhash64("key", "words"))
 
 
-def _first_documents(passages: DataFrame, size: int) -> DataFrame:
-    """id and `firsts`, the first document of each window, of distinct passages (id, key, words, first)."""
+def _first_documents(passages: DataFrame, size: int, shard_words: int) -> DataFrame:
+    """id, `at` and `firsts`, the first document of each window from the at-th on, of distinct passages (id, key, words, first)."""
 
     def solve(shard: list[tuple[int, list[int], int]]) -> pa.RecordBatch:
         automaton = SuffixAutomaton()
@@ -153,7 +154,7 @@ def _first_documents(passages: DataFrame, size: int) -> DataFrame:
         shard, held, last = [], 0, None
         for batch in batches:
             for i, key, words, first in zip(*(c.to_pylist() for c in batch.select(["id", "key", "words", "first"]).columns)):
-                if held >= SHARD_WORDS and key != last:
+                if held >= shard_words and key != last:
                     yield solve(shard)
                     shard, held = [], 0
                 last = key
@@ -162,18 +163,25 @@ def _first_documents(passages: DataFrame, size: int) -> DataFrame:
         if shard:
             yield solve(shard)
 
-    return passages.repartition("key").sortWithinPartitions("key").mapInArrow(run, "id bigint, firsts array<bigint>")
+    large = F.broadcast(passages.groupBy("key").agg(F.sum(F.length("words")).alias("bytes")).where(F.col("bytes") > 4 * shard_words).select("key"))
+    sharded = (passages.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
+               .mapInArrow(run, "id bigint, firsts array<bigint>").select("id", F.lit(0).alias("at"), "firsts"))
+    places = F.sequence(F.lit(0), (F.length("words") / 4).cast("int") - size)
+    windows = (passages.join(large, "key", "left_semi").select("id", "words", "first", F.explode(places).alias("at"))
+               .select("id", "at", "first", F.substring("words", F.col("at") * 4 + 1, F.lit(4 * size)).alias("window")))
+    least = windows.groupBy("window").agg(F.min("first").alias("least"))
+    return sharded.union(windows.join(least, "window").select("id", "at", F.array("least").alias("firsts")))
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = 13) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_words: int = SHARD_WORDS) -> DataFrame:
     """`docs` with n_words, n_removed and kept_text (the words that stay, with one space between); doc_id is a whole number."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keys = settled(shared_keys(_anchors(texts, size)).groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     # A left join, as at the end, so that Spark shuffles the texts once and reads them twice.
     found = _shared_passages(texts.join(keys, "doc_id", "left"), size)
-    distinct = found.groupBy("id", "key", "words").agg(F.min("doc_id").alias("first"))
-    firsts = _first_documents(distinct, size)
-    earlier = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + i))
+    distinct = settled(found.groupBy("id", "key", "words").agg(F.min("doc_id").alias("first")))
+    firsts = _first_documents(distinct, size, shard_words)
+    earlier = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + F.col("at") + i))
     repeated = (found.select("id", "doc_id", "start").join(firsts, "id")
                 .select("doc_id", F.array_compact(earlier).alias("starts")).where(F.size("starts") > 0)
                 .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("repeated_windows")))

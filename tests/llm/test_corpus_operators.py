@@ -253,6 +253,19 @@ def test_repeated_passages(spark, odd, made_up):
         assert rows(passages.remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", "kept_text")) == removed(of)
 
 
+def test_common_phrase_in_many_contexts(spark):
+    # Made up for the test: one phrase of eight words in other contexts each time, some of them repeated.
+    phrase = "all rights are reserved by the named owner"
+    of = {i: " ".join([*(f"a{i % 150}x{k}" for k in range(9)), phrase, *(f"b{i % 70}x{k}" for k in range(9))]) for i in range(400)}
+    docs = spark.createDataFrame(list(of.items()), DOC)
+    found = passages.remove_repeated_passages(docs, shard_words=200)
+    assert rows(found.select("doc_id", "n_words", "n_removed", "kept_text")) == removed(of)
+    large = spark.createDataFrame([(i, 7, np.arange(i, i + 15, dtype="<u4").tobytes(), i) for i in range(40)],
+                                  "id long, key long, words binary, first long")
+    firsts = passages._first_documents(large, 13, 200)
+    assert firsts.where("size(firsts) > 1").isEmpty() and firsts.count() == 120
+
+
 def linked(of, size, percent):
     sets = {}
     for i, text in of.items():
