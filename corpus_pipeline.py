@@ -37,9 +37,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has; those with nothing else go."""
+    """Documents without passages that an earlier one has, otherwise as they were; those with nothing else go."""
     cut = passages.remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
-    return _with_text(docs, cut.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))))
+    return _with_text(docs, cut.withColumn("text", F.col("cut_text")))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

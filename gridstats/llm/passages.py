@@ -18,6 +18,7 @@ no automaton: its windows are compared one by one, dealt out by the whole window
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -30,6 +31,7 @@ from gridstats.llm.components import settled, shared_keys
 
 ANCHOR_WORDS = 6
 SHARD_WORDS = 200_000
+_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 class SuffixAutomaton:
@@ -173,8 +175,23 @@ def _first_documents(passages: DataFrame, size: int, shard_words: int) -> DataFr
     return sharded.union(windows.join(least, "window").select("id", "at", F.array("least").alias("firsts")))
 
 
+def _without(text: str, covered: np.ndarray) -> str:
+    """The text without its covered words and the white space within runs of them; all else stays as it is."""
+    data, out, end = text.encode(), [], 0
+    spans = np.array([m.span() for m in _WORD.finditer(data)])
+    edges = np.flatnonzero(np.diff(np.r_[False, covered, False].astype(np.int8))).reshape(-1, 2)
+    for a, b in zip(spans[edges[:, 0], 0].tolist(), spans[edges[:, 1] - 1, 1].tolist()):
+        out.append(data[end:a])
+        # Of the spaces on both sides, one is enough.
+        end = b + (data[b : b + 1] == b" " and (a == 0 or data[a - 1 : a].isspace()))
+    return b"".join([*out, data[end:]]).decode()
+
+
 def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_words: int = SHARD_WORDS) -> DataFrame:
-    """`docs` with n_words, n_removed and kept_text (the words that stay, with one space between); doc_id is a whole number."""
+    """`docs` with n_words, n_removed, kept_text and cut_text; doc_id is a whole number.
+
+    kept_text has the words that stay, with one space between; cut_text is the text as it was, with only the others cut out.
+    """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keys = settled(shared_keys(_anchors(texts, size)).groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
     # A left join, as at the end, so that Spark shuffles the texts once and reads them twice.
@@ -185,27 +202,30 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_words: int =
     repeated = (found.select("id", "doc_id", "start").join(firsts, "id")
                 .select("doc_id", F.array_compact(earlier).alias("starts")).where(F.size("starts") > 0)
                 .groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("repeated_windows")))
-    rest = docs.drop("n_words", "n_removed", "kept_text", "repeated_windows")
+    rest = docs.drop("n_words", "n_removed", "kept_text", "cut_text", "repeated_windows")
     columns = rest.columns
     long = F.lit(0).cast("long")
-    schema = rest.select("*", long.alias("n_words"), long.alias("n_removed"), F.lit("").alias("kept_text")).schema
+    schema = rest.select("*", long.alias("n_words"), long.alias("n_removed"), F.lit("").alias("kept_text"), F.lit(None).cast("string").alias("cut_text")).schema
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            total, removed, kept = [], [], []
+            total, removed, kept, cut_texts = [], [], [], []
             for text, starts in zip(part.column("text").to_pylist(), part.column("repeated_windows")):
                 words = split_words(text)
                 total.append(len(words))
+                cut_texts.append(text)
                 if starts.is_valid:
                     edges = np.zeros(len(words) + 1, np.int64)
                     at = starts.values.to_numpy()
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + size, -1)
-                    words = [w for w, covered in zip(words, np.cumsum(edges)) if not covered]
+                    covered = np.cumsum(edges)[:-1] > 0
+                    words = [w for w, c in zip(words, covered) if not c]
+                    cut_texts[-1] = _without(text, covered)
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays(
-                [*part.select(columns).columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                [*columns, "n_words", "n_removed", "kept_text"])
+                [*part.select(columns).columns, pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string()),
+                 pa.array(cut_texts, pa.string())], [*columns, "n_words", "n_removed", "kept_text", "cut_text"])
 
     return rest.join(repeated, "doc_id", "left").select(*columns, "repeated_windows").mapInArrow(cut, schema)

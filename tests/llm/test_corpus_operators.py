@@ -266,6 +266,13 @@ def test_common_phrase_in_many_contexts(spark):
     assert firsts.where("size(firsts) > 1").isEmpty() and firsts.count() == 120
 
 
+def test_text_around_repeats_stays(spark):
+    repeated = " ".join(f"w{k}" for k in range(15))
+    docs = spark.createDataFrame([(1, repeated), (2, f"Title\n\n  first  line {repeated} end\n\tlast line\n")], DOC)
+    found = {r.doc_id: r.cut_text for r in passages.remove_repeated_passages(docs).collect()}
+    assert found == {1: repeated, 2: "Title\n\n  first  line end\n\tlast line\n"}
+
+
 def linked(of, size, percent):
     sets = {}
     for i, text in of.items():
