@@ -2,14 +2,14 @@
 
 Pieces of a merge-type (BPE) model are built as usual: an agenda hands out the
 best-scored merge of two neighbours first.  With dropout, a keyed hash of the
-word and the merge skips some of them, so one text has many segmentations, all
-of which decode to it.  A seed gives the same segmentation on every run and
-machine; documents fall into `variants` classes, each with its own choices, and
-another seed (for another epoch) changes them all.  Rate 0 gives the model's
-usual pieces.
+document, the word's place in it and the merge skips some of them, so one text has
+many segmentations, all of which decode to it, and so has a word within a text.  A
+seed gives the same segmentation on every run and machine, and another seed (for
+another epoch) changes them all.  Rate 0 gives the model's usual pieces.
 
 Merges never cross from a letter to a following space, so words are encoded
-one by one and remembered.  Characters without a piece become bytes.
+one by one.  Their usual pieces are remembered with the merges that lead to them; only
+where the hash skips one of these is a word encoded anew.  Characters without a piece become bytes.
 A null text has null pieces; an empty one has none.
 """
 
@@ -68,6 +68,11 @@ class PieceModel:
                        for k in range(1, len(p)) if p[:k] in self.ids and p[k:] in self.ids)
         return tuple(np.array(pairs, np.int64).reshape(-1, 2).T)
 
+    @cached_property
+    def tables(self) -> tuple[dict[int, int], list[int]]:
+        """The merges and the ranks, for lookups one by one."""
+        return dict(zip(*(x.tolist() for x in self.merges))), self.ranks.tolist()
+
     def merged(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids that pairs merge to and their ranks; NONE where they don't."""
         pairs, results = self.merges
@@ -82,7 +87,7 @@ class PieceModel:
 
 
 class MergeEncoder(dict):
-    """Piece ids, as little-endian 32-bit numbers, by word.
+    """Usual piece ids, as little-endian 32-bit numbers, by word.
 
     A word begins with a space or a line break, or is the rest of a text that has neither; see `split_text`.
     Missing words are encoded together: a row for each, which merges one pair a step.
@@ -91,21 +96,56 @@ class MergeEncoder(dict):
     def __init__(self, model: PieceModel, rate: float, key: int) -> None:
         super().__init__()
         self.model, self.least = model, np.uint64(int(rate * (1 << 24)))
+        self.paths: dict[str, np.ndarray] = {}  # by word: rank and place of each merge without dropout
         self.key = np.uint64(key)
 
     def learn(self, words: set[str]) -> None:
+        """Remembers the usual pieces of words, and the merges that lead to them."""
         missing = [w for w in words if w not in self]
         if len(self) + len(missing) > WORDS_KEPT:
-            self.clear()
+            self.clear(), self.paths.clear()
             missing = list(words)
-        keys = mix(pd.util.hash_array(np.array(missing, object), categorize=False) ^ self.key) if missing else []
-        by_length: dict[int, list[int]] = {}
-        for i, word in enumerate(missing):
+        least, self.least = self.least, np.uint64(0)
+        merges: list[list[np.ndarray]] = []
+        for word, ids in zip(missing, self._encoded(missing, np.zeros(len(missing), np.uint64), merges)):
+            self[word] = ids
+        self.least = least
+        for word, path in zip(missing, merges):
+            self.paths[word] = path
+
+    def encode(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The pieces of words, each with the choices of its own key."""
+        self.learn(set(words))
+        keys = keys ^ self.key
+        out = list(map(self.__getitem__, words))
+        if self.least and words:
+            paths = list(map(self.paths.__getitem__, words))
+            row = np.repeat(np.arange(len(words)), list(map(len, paths)))
+            merges = np.concatenate(paths)
+            again = np.unique(row[self._skipped(keys[row], merges >> 32, merges & _LOW)])
+            for i, ids in zip(again.tolist(), self._encoded([words[i] for i in again], keys[again])):
+                out[i] = ids
+        return out
+
+    def _encoded(self, words: list[str], keys: np.ndarray, merges: list | None = None) -> list[bytes]:
+        """The pieces of words; `merges` gets the merges of each."""
+        out, by_length = [b""] * len(words), {}
+        if merges is not None:
+            merges.extend([np.empty(0, np.int64)] * len(words))
+        for i, word in enumerate(words):
             by_length.setdefault(min(-(-len(word) // 8), SHORT // 8 + 1), []).append(i)
-        for size, some in by_length.items():
+        for size, all_ in by_length.items():
             encode = self._together if size <= SHORT // 8 else self._alone
-            for i, ids in zip(some, encode([missing[i] for i in some], keys[some])):
-                self[missing[i]] = ids
+            for at in range(0, len(all_), 50_000):
+                some, done = all_[at : at + 50_000], None if merges is None else []
+                for i, ids in zip(some, encode([words[i] for i in some], keys[some], done)):
+                    out[i] = ids
+                if done:
+                    row, merge = (np.concatenate(x) for x in zip(*done))
+                    order = np.argsort(row, kind="stable")
+                    for i, path in zip(some, np.split(merge[order], np.cumsum(np.bincount(row, minlength=len(some)))[:-1])):
+                        merges[i] = path.copy()
+        return out
 
     def _skipped(self, keys: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Whether the keyed hash drops a merge of this rank whose left part begins at this place of the word."""
@@ -122,7 +162,7 @@ class MergeEncoder(dict):
             parts = np.concatenate([[p] if p < n else self.model.byte_ids[list(chr(p - n).encode())] for p in parts.tolist()])
         return parts.astype("<i4").tobytes()
 
-    def _together(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+    def _together(self, words: list[str], keys: np.ndarray, merges: list | None = None) -> list[bytes]:
         wide = max(map(len, words))
         none = len(self.model.texts) + 0x110000  # fills up short rows; merges with nothing
         parts = np.full((len(words), wide + 1), none, np.int64)
@@ -138,6 +178,8 @@ class MergeEncoder(dict):
             skip = self._skipped(keys[rows], rank, parts[rows, at] >> 32)
             agenda[rows[skip], at[skip]] = NONE
             own, i = rows[~skip], at[~skip]
+            if merges is not None:
+                merges.append((own, rank[~skip] << 32 | parts[own, i] >> 32))
             joined = self.model.merged(parts[own, i] & _LOW, parts[own, i + 1] & _LOW)[0]
             parts[own, i] = parts[own, i] >> 32 << 32 | joined
             closed = np.minimum(columns + (columns > i[:, None]), wide)
@@ -157,15 +199,20 @@ class MergeEncoder(dict):
             out[i] = self._pieces(parts[i][used[i]])
         return out
 
-    def _alone(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+    def _alone(self, words: list[str], keys: np.ndarray, merges: list | None = None) -> list[bytes]:
         """The same for words of any length, with a heap as agenda."""
-        return [self._pieces(np.array(self._merge_long(self._characters(w), k), np.int64)) for w, k in zip(words, keys)]
+        out = []
+        for i, (word, key) in enumerate(zip(words, keys)):
+            path: list[int] = []
+            out.append(self._pieces(np.array(self._merge_long(self._characters(word), key, path), np.int64)))
+            if merges is not None:
+                merges.append((np.full(len(path), i), np.array(path, np.int64)))
+        return out
 
-    def _merge_long(self, parts: list[int], key: np.uint64) -> list[int]:
+    def _merge_long(self, parts: list[int], key: np.uint64, path: list[int]) -> list[int]:
         n = len(parts)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        joins = dict(zip(self.model.merges[0].tolist(), self.model.merges[1].tolist()))
-        ranks = self.model.ranks.tolist()
+        joins, ranks = self.model.tables
         entry = lambda a, b: (ranks[joins[parts[a] << 32 | parts[b]]], a, b, parts[a], parts[b])
         agenda = [entry(i, i + 1) for i, (a, b) in enumerate(pairwise(parts)) if a << 32 | b in joins]
         heapq.heapify(agenda)
@@ -175,6 +222,7 @@ class MergeEncoder(dict):
                 continue
             if self._skipped(np.array([key]), np.array([rank]), np.array([left]))[0]:
                 continue
+            path.append(rank << 32 | left)
             parts[left], parts[right] = joins[a << 32 | b], -1
             after[left] = after[right]
             if after[left] < n:
@@ -196,23 +244,25 @@ def split_text(text: str) -> list[str]:
     return _WORDS.findall(f" {text}")
 
 
-def encode_texts(docs: DataFrame, model: PieceModel, rate: float = 0.1, seed: int = 0, variants: int = 4,
+def encode_texts(docs: DataFrame, model: PieceModel, rate: float = 0.1, seed: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id, `piece_ids` and `lossless` (the pieces decode to the text) of every row's whole text."""
-    variant = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(variants)).cast("int")
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), variant.alias("variant"))
+    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("key"))
     id_type = rows.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoders = [MergeEncoder(model, rate, seed * variants + v) for v in range(variants)]
+        encoder = MergeEncoder(model, rate, seed)
         for part in text_slices(batches, "text"):
-            texts, own = part.column("text").to_pylist(), part.column("variant").to_numpy()
+            texts = part.column("text").to_pylist()
             words = [split_text(t) if t else [] for t in texts]
-            for v, encoder in enumerate(encoders):
-                encoder.learn(set(chain.from_iterable(words[i] for i in np.flatnonzero(own == v))))
+            counts = np.array(list(map(len, words)))
+            ends = np.cumsum(counts)
+            place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+            keys = mix(np.repeat(part.column("key").to_numpy().view(np.uint64), counts) + mix(place.astype(np.uint64) + np.uint64(1)))
+            pieces = encoder.encode(list(chain.from_iterable(words)), keys)
             ids, lossless = [], []
-            for text, split, v in zip(texts, words, own):
-                found = np.frombuffer(b"".join(map(encoders[v].__getitem__, split)), "<i4")
+            for text, a, b in zip(texts, ends - counts, ends):
+                found = np.frombuffer(b"".join(pieces[a:b]), "<i4")
                 ids.append(None if text is None else found)
                 lossless.append(None if text is None else (model.decode(found.tolist()) if text else "") == text)
             sizes = np.array([0 if x is None else len(x) for x in ids])

@@ -149,6 +149,14 @@ def test_merge_dropout(spark, odd, made_up):
     assert encoder._together(some, keys) == encoder._alone(some, keys)
 
 
+def test_a_word_has_many_segmentations():
+    model = merge_dropout.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder, keys = merge_dropout.MergeEncoder(model, 0.1, 0), merge_dropout.mix(np.arange(2_000, dtype=np.uint64))
+    for word, encode in ((" segmentation", encoder._together), (" a", encoder._together), (" many" + "words" * 12, encoder._alone)):
+        found = encoder.encode([word] * len(keys), keys)
+        assert found == encode([word] * len(keys), keys) and len(set(found)) > (1 if word == " a" else 4)
+
+
 def test_packing(spark, odd, made_up):
     from tokenizers import Tokenizer
 
