@@ -22,6 +22,7 @@ from gridstats.llm import (
     passages,
     quality_rules,
     surrogates,
+    turn_repair,
     url_filter,
 )
 
@@ -114,3 +115,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Digests of every conversation, read back from its formatted text and its loss spans."""
     return chat_format.digest_conversations(chat_format.format_conversations(conversations))
+
+
+def repaired_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """What is wrong with each of the conversations `conv_ids`, the cheapest edits that mend it, and a digest of the outcome."""
+    ordered = turn_repair.ordered_turns(turns)
+    counts, repairs = turn_repair.fault_counts(ordered), turn_repair.repair_digests(turn_repair.repair_turns(ordered))
+    numbers = {name: 0 for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")}
+    return conv_ids.select("conv_id").distinct().join(counts, "conv_id", "left").join(repairs, "conv_id", "left").fillna(numbers).select(
+        "conv_id", *numbers, F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
