@@ -6,14 +6,17 @@ returns its full result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.datasets import load
 from gridstats.llm import (
     chat_format,
+    curve_clusters,
     exact_search,
     jaccard_join,
     language_codes,
@@ -125,3 +128,19 @@ def repaired_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
     return conv_ids.select("conv_id").distinct().join(counts, "conv_id", "left").join(repairs, "conv_id", "left").fillna(numbers).select(
         "conv_id", *numbers, F.coalesce("audit", F.lit("")).alias("audit"),
         F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str, k: int = 40, dims: int = 64, rounds: int = 5) -> DataFrame:
+    """Every vector's cluster and distance to its centroid, with the clusters' and the total inertia (at most the greatest long)."""
+    whole = exact_search.whole_vectors(load(spark, data_dir, "embeddings")).where(F.size("v") == dims)
+    vectors = whole.select("id", F.col("v").cast("array<bigint>").alias("v"))
+    drawn = vectors.orderBy(F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256), "v").limit(k).collect()
+    start = np.array([row.v for row in drawn], object).reshape(-1, dims)
+    assigned, centroids = curve_clusters.cluster_vectors(vectors, start, rounds)
+    inertia = {i: int(total) for i, total in assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(20,0)"))).collect()}
+    bounded = lambda total: min(total, curve_clusters.LONGEST)
+    clusters = [(i, bounded(inertia.get(i, 0)), bounded(sum(inertia.values())), hashlib.sha256(",".join(map(str, c)).encode()).hexdigest())
+                for i, c in enumerate(centroids)]
+    facts = spark.createDataFrame(clusters, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(facts), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
