@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gridstats.datasets import load
 from gridstats.llm import (
     chat_format,
+    chunked_bpe,
     curve_clusters,
     exact_search,
     jaccard_join,
@@ -144,3 +145,13 @@ def clustered_vectors(spark: SparkSession, data_dir: str, k: int = 40, dims: int
     facts = spark.createDataFrame(clusters, "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
     return assigned.withColumnRenamed("id", "vec_id").join(F.broadcast(facts), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ids every document has, and digests of them and of the text read back from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    encoded = chunked_bpe.encode_texts(load(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return chunked_bpe.decode_ids(encoded.drop("text"), vocabulary).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
