@@ -31,8 +31,8 @@ from gridstats.llm.batches import text_slices
 
 WINDOW = 16
 MEAN_CHUNK = 1024
-REMEMBERED = 16 << 20
-ENCODED_AT_ONCE = 1 << 20
+REMEMBERED = 4 << 20
+ENCODED_AT_ONCE = 1 << 18
 
 
 @cache
@@ -165,7 +165,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
 def decode_ids(docs: DataFrame, vocabulary: str) -> DataFrame:
     """`docs` with `text` read back from token_ids; null ids give an empty text, and bytes that are no UTF-8 give U+FFFD."""
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "token_ids", 4 << 20):
+        for part in text_slices(batches, "token_ids", 1 << 20):
             tokens = token_bytes(vocabulary)
             ids = (np.frombuffer(own or b"", "<u4").tolist() for own in part.column("token_ids").to_pylist())
             yield _replaced(part, "text", pa.array([b"".join(map(tokens.__getitem__, own)).decode(errors="replace") for own in ids], pa.string()))
