@@ -77,16 +77,18 @@ def latest_points(writes: DataFrame) -> DataFrame:
     return agg.select(*IDENTITY, *[F.col(f"_w.{c}").alias(c) for c in POINT_COLUMNS if c not in IDENTITY])
 
 
-def retain(points: DataFrame, as_of, days: int = 0) -> DataFrame:
-    """Points at or after as_of minus `days` days; 0 days keeps every point.
+def retention_limit(as_of, days) -> F.Column:
+    """The earliest time_ns that a retention of `days` (a number or column) keeps.
 
     as_of is a UTC time without zone, as text or datetime, or a column of instants.
     """
-    if days == 0:
-        return points
     micros = F.unix_micros(as_of) if isinstance(as_of, F.Column) else epoch_micros(F.lit(str(as_of)).cast("timestamp_ntz"))
-    cutoff = micros * F.lit(1000) - F.lit(int(days) * 86_400 * NANOS_PER_SECOND)
-    return points.where(F.col("time_ns") >= cutoff)
+    return micros * F.lit(1000) - days * F.lit(86_400 * NANOS_PER_SECOND)
+
+
+def retain(points: DataFrame, as_of, days: int = 0) -> DataFrame:
+    """Points at or after as_of minus `days` days, see `retention_limit`; 0 days keeps every point."""
+    return points.where(F.col("time_ns") >= retention_limit(as_of, F.lit(int(days)))) if days else points
 
 
 def overwrites_per_batch(log: DataFrame) -> DataFrame:

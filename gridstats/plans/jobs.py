@@ -7,14 +7,18 @@ computation and the lineage back to the readings is cut.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridstats.operators.points import monthly_points, yearly_points
+from gridstats.operators.points import FIELDS, IDENTITY, POINT_SCHEMA, monthly_points, yearly_points
 from gridstats.plans import reports
 from gridstats.sinks import csv_files
-from gridstats.session import checkpoint_dir
-from gridstats.sinks.point_store import PointStore
+from gridstats.session import materialise
+from gridstats.sinks.point_store import PointStore, export_lines, same_point
 from gridstats.schema import READINGS_COLUMNS
 from gridstats.sources import DEFAULT_CSV_FOLDER
 from gridstats.sources.csv import file_headers, parsed_csv
@@ -23,22 +27,17 @@ from gridstats.sources.landing import directly_in, is_result_file
 YEARLY_ORDER = ["year", "zone_id"]
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Compute df once into the shared checkpoint folder and cut its lineage."""
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
-
-
 def country_label(countries) -> str:
     return "-".join(countries) if countries else "all"
 
 
 def yearly_report_job(spark: SparkSession, readings: DataFrame, out_folder: str) -> DataFrame:
     """Yearly statistics per country and zone id, one file query1_{country}.csv per country."""
-    report = _materialise(reports.yearly_report(readings, "zone_id", per_country=True))
+    return _publish_yearly(spark, reports.yearly_report(readings, "zone_id", per_country=True), out_folder)
+
+
+def _publish_yearly(spark: SparkSession, report: DataFrame, out_folder: str) -> DataFrame:
+    report = materialise(report)
     lines = report.select("country", *YEARLY_ORDER, csv_files.yearly_line(report).alias("line"))
     csv_files.write_per_country(spark, lines, out_folder, csv_files.YEARLY_HEADER, YEARLY_ORDER)
     return report
@@ -46,7 +45,11 @@ def yearly_report_job(spark: SparkSession, readings: DataFrame, out_folder: str)
 
 def monthly_report_job(spark: SparkSession, readings: DataFrame, out_folder: str, countries=("IT",)) -> DataFrame:
     """Monthly means of the listed countries, written as query2_{country}_full.csv."""
-    report = _materialise(reports.monthly_report(readings, countries))
+    return _publish_monthly(spark, reports.monthly_report(readings, countries), out_folder, countries)
+
+
+def _publish_monthly(spark: SparkSession, report: DataFrame, out_folder: str, countries) -> DataFrame:
+    report = materialise(report)
     lines = report.select("period", csv_files.monthly_line(report).alias("line"))
     path = f"{out_folder.rstrip('/')}/query2_{country_label(countries)}_full.csv"
     csv_files.write_single_csv(spark, lines, path, csv_files.MONTHLY_HEADER, ["period"])
@@ -57,7 +60,7 @@ def extremes_report_job(spark: SparkSession, readings: DataFrame, out_folder: st
                         k: int = 5) -> DataFrame:
     """Four top-k blocks of months, written as query2_{country}_rk.csv in block, rank order."""
     monthly = reports.monthly_report(readings, countries)
-    ranked = _materialise(reports.extremes_report(monthly, k).select(
+    ranked = materialise(reports.extremes_report(monthly, k).select(
         F.col("block").cast("int").alias("block"), F.col("rank").cast("int").alias("rank"),
         "period", "carbon_mean", "cfe_mean",
     ))
@@ -67,51 +70,79 @@ def extremes_report_job(spark: SparkSession, readings: DataFrame, out_folder: st
     return ranked
 
 
-def _as_writes(store: PointStore, points: DataFrame, bucket: str) -> DataFrame:
-    """Stamp points as one write batch: a new batch id, unique write ids and the write time."""
-    current = store.read()
-    last = current.agg(F.max("write_id").alias("w"), F.max("batch_id").alias("b")).first()
-    next_write = (last["w"] or 0) + 1
-    batch = (last["b"] or 0) + 1
-    return points.select(
-        F.lit(bucket).alias("bucket"),
-        "*",
-        (F.monotonically_increasing_id() + F.lit(next_write)).alias("write_id"),
-        F.lit(batch).cast("long").alias("batch_id"),
-        F.current_timestamp().alias("written_at"),
+def _as_writes(store: PointStore, points: DataFrame) -> DataFrame:
+    """Stamp points as one write batch that is newer than every stored write; columns they lack become null."""
+    last = store.read().agg(F.max("write_id").alias("w"), F.max("batch_id").alias("b"), F.unix_micros(F.max("written_at")).alias("t")).first()
+    stamped = points.select(
+        *points.columns,
+        (F.monotonically_increasing_id() + F.lit((last["w"] or 0) + 1)).alias("write_id"),
+        F.lit((last["b"] or 0) + 1).cast("long").alias("batch_id"),
+        F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit(last["t"] or 0))).alias("written_at"),
     )
+    return store.spark.createDataFrame([], POINT_SCHEMA).unionByName(stamped, allowMissingColumns=True)
 
 
-def write_points(store: PointStore, points: DataFrame, bucket: str, retention_days: int = 0) -> int:
-    """Create the bucket if missing and merge the points into it once."""
-    store.ensure_bucket(bucket, retention_days)
-    writes = _as_writes(store, points, bucket)
-    for f in ("carbon_min", "carbon_max", "cfe_min", "cfe_max", "zone_id"):
-        if f not in writes.columns:
-            writes = writes.withColumn(f, F.lit(None).cast("double" if f != "zone_id" else "string"))
-    return store.merge(writes)
+def write_points(store: PointStore, points: DataFrame, retention_days: int = 0) -> None:
+    """Create missing buckets and merge the points into theirs once."""
+    for (bucket,) in points.select("bucket").distinct().collect():
+        store.ensure_bucket(bucket, retention_days)
+    store.merge(_as_writes(store, points))
 
 
 def yearly_points_job(spark: SparkSession, readings: DataFrame, store: PointStore, year_offset: int = 0,
                       bucket: str = "Q1") -> DataFrame:
     """carbon_data points of yearly zone statistics (all countries pooled), written to the bucket."""
     yearly = reports.yearly_report(readings, "zone_id", per_country=False)
-    points = _materialise(yearly_points(yearly, year_offset))
-    write_points(store, points, bucket)
+    points = materialise(yearly_points(yearly, year_offset))
+    store.ensure_bucket(bucket)
+    write_points(store, points.withColumn("bucket", F.lit(bucket)))
     return points
 
 
+def _pooled_monthly_points(monthly: DataFrame, countries) -> DataFrame:
+    """Untagged points of the countries' common monthly means."""
+    pool = "+".join(countries)  # one series for all of them
+    return monthly_points(monthly.withColumn("country", F.lit(pool)), (pool,), tagged=False).drop("country")
+
+
 def monthly_points_job(spark: SparkSession, readings: DataFrame, store: PointStore, countries=("IT",),
                        bucket: str = "Q2") -> DataFrame:
     """Untagged monthly_carbon_stats points of the countries' pooled monthly means, written to the bucket."""
-    pool = "+".join(countries)  # one series for all of them
-    monthly = reports.monthly_report(readings, countries).withColumn("country", F.lit(pool))
-    points = _materialise(monthly_points(monthly, (pool,), tagged=False).select(
-        "measurement", "time_ns", "carbon_mean", "cfe_mean"))
-    write_points(store, points.withColumn("zone_id", F.lit(None).cast("string")), bucket)
+    points = materialise(_pooled_monthly_points(reports.monthly_report(readings, countries), countries))
+    store.ensure_bucket(bucket)
+    write_points(store, points.withColumn("bucket", F.lit(bucket)))
     return points
 
 
+def publish_points_job(spark: SparkSession, readings: DataFrame, store: PointStore, out_folder: str, countries=("IT",),
+                       sender: Callable[[str, Iterable[str]], None] | None = None) -> DataFrame:
+    """Write the yearly and monthly report files and, from the same pass over the readings, their points.
+
+    The readings are read once, into one state per country, month and zone, from which all
+    results follow.  Points go to the buckets Q1 and Q2 and their lines to `lines/` in the output folder; a
+    sender gets only lines that it hasn't had (see `PointStore.deliver`).  Returns the stored
+    points with from_run: whether this run has them.  Running the job again changes nothing.
+    """
+    state = materialise(reports.report_state(readings))
+    _publish_yearly(spark, reports.yearly_from_state(state, per_country=True), out_folder)
+    monthly = _publish_monthly(spark, reports.monthly_from_state(state, countries), out_folder, countries)
+    yearly = yearly_points(reports.yearly_from_state(state, per_country=False)).withColumn("bucket", F.lit("Q1"))
+    points = materialise(yearly.unionByName(
+        _pooled_monthly_points(monthly, countries).withColumn("bucket", F.lit("Q2")), allowMissingColumns=True))
+    for bucket in ("Q1", "Q2"):
+        store.ensure_bucket(bucket)
+    stored = store.read()
+    unchanged = [F.col(f"p.{f}").eqNullSafe(F.col(f"s.{f}")) for f in FIELDS]
+    changed = points.alias("p").join(stored.alias("s"), reduce(and_, unchanged, same_point("p", "s")), "left_anti")
+    write_points(store, materialise(changed))
+    export_lines(points, folder=f"{out_folder.rstrip('/')}/lines")
+    if sender is not None:
+        store.deliver(points, sender)
+    own = points.select(*IDENTITY, F.lit(True).alias("own")).alias("p")
+    return store.read().alias("s").join(own, same_point("s", "p"), "left").select(
+        *(F.col(f"s.{c}") for c in (*IDENTITY, *FIELDS)), F.coalesce("own", F.lit(False)).alias("from_run"))
+
+
 INGEST_COLUMNS = ["file_path", "line_no", "country", "year", *READINGS_COLUMNS[2:]]
 
 

@@ -23,7 +23,14 @@ from gridstats.operators.filters import (
     filter_yearly_by_name,
 )
 from gridstats.operators.ranking import extremes
-from gridstats.operators.stats import mean_stats, partial_stats, summary_stats, yearly_stats
+from gridstats.operators.stats import (
+    finish_stats,
+    mean_stats,
+    merge_partial_stats,
+    partial_stats,
+    summary_stats,
+    yearly_stats,
+)
 
 
 def yearly_report(readings: DataFrame, zone_col: str = "zone_id", per_country: bool = True,
@@ -49,6 +56,24 @@ def monthly_report(readings: DataFrame, countries=("IT",), strict: bool = False,
     return mean_stats(valid, [month_key("ts").alias("period")], exact)
 
 
+def report_state(readings: DataFrame) -> DataFrame:
+    """Mergeable state of both measures per country, year, yyyy_MM and zone id (null where missing): what every report needs."""
+    keys = ["country", year_key("ts").alias("year"), month_key("ts").alias("period"), "zone_id"]
+    return partial_stats(filter_monthly(readings), keys)
+
+
+def yearly_from_state(state: DataFrame, per_country: bool = True) -> DataFrame:
+    """The yearly report from the result of `report_state`."""
+    keys = (["country"] if per_country else []) + ["year", "zone_id"]
+    return finish_stats(merge_partial_stats(state.where("zone_id IS NOT NULL"), keys), keys)
+
+
+def monthly_from_state(state: DataFrame, countries=("IT",)) -> DataFrame:
+    """The monthly report from the result of `report_state`."""
+    merged = merge_partial_stats(filter_country(state, countries), ["period"])
+    return finish_stats(merged, ["period"]).select("period", "carbon_mean", "cfe_mean")
+
+
 def extremes_report(monthly: DataFrame, k: int = 5) -> DataFrame:
     """Highest and lowest k months of each mean, in blocks 1-4."""
     return extremes(monthly, k)

@@ -1,9 +1,12 @@
 """Point merging, expiry, per-batch counts and line protocol."""
 
 import datetime as dt
+import pathlib
 import random
 import tempfile
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridstats.operators.points import (
@@ -13,6 +16,7 @@ from gridstats.operators.points import (
     overwrites_per_batch,
     retain,
 )
+from gridstats.sinks.partitioned import PartitionedTable
 from gridstats.sinks.point_store import PointStore, export_lines
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -48,13 +52,13 @@ def test_latest_write_wins_and_replays_change_nothing(spark):
     assert as_set(twice) == as_set(once)
 
 
-def test_store_merge_is_idempotent_per_version(spark):
+def test_replayed_merge_changes_nothing(spark):
     store = PointStore(spark, tempfile.mkdtemp(prefix="gridstats-store-"))
     w = writes(spark)
-    store.merge(w.where(F.col("batch_id") <= 2), version=1)
-    store.merge(w.where(F.col("batch_id") == 3), version=2)
+    store.merge(w.where(F.col("batch_id") <= 2))
+    store.merge(w.where(F.col("batch_id") == 3))
     first = as_set(store.read())
-    store.merge(w.where(F.col("batch_id") == 3), version=2)
+    store.merge(w.where(F.col("batch_id") == 3))
     assert as_set(store.read()) == first == as_set(latest_points(w))
 
 
@@ -92,6 +96,67 @@ def test_export_sends_from_executors(spark):
     assert written == 3
 
 
+def files(root):
+    return {str(p): p.stat().st_mtime_ns for p in pathlib.Path(root).rglob("*.parquet")}
+
+
+def test_merge_leaves_other_partitions_alone(spark, tmp_path):
+    """Made-up points of two years and buckets: a write to one leaves the files of the others."""
+    year = 366 * 86_400 * 10**9
+    w = writes(spark)
+    store = PointStore(spark, str(tmp_path))
+    store.merge(w.unionByName(w.withColumn("time_ns", F.col("time_ns") + year)))
+    before = files(tmp_path / "points" / "rows")
+    newer = w.where("write_id = 3").withColumn("write_id", F.lit(99).cast("long")).withColumn("carbon_mean", F.lit(7.0))
+    store.merge(newer)
+    after = files(tmp_path / "points" / "rows")
+    assert {p for p in before if after.get(p) != before[p]} == {p for p in before if "part=Q1 1970" in p or "part=Q1%201970" in p}
+    assert {(r.zone_id, r.time_ns) for r in store.read().where("carbon_mean = 7").collect()} == {("IT", 10)}
+
+
+def test_expired_points_leave_the_disk(spark, tmp_path):
+    day = 86_400 * 10**9
+    points = writes(spark).where("write_id IN (1, 6)")
+    later = points.withColumn("time_ns", F.lit(400 * day)).withColumn("zone_id", F.lit("kept"))
+    store = PointStore(spark, str(tmp_path))
+    store.merge(points.unionByName(later))
+    store.expire("1971-03-01 00:00:00", 60)
+    assert {r.zone_id for r in store.read().collect()} == {"kept"}
+    on_disk = spark.read.option("recursiveFileLookup", "true").schema("zone_id string, time_ns long").parquet(f"{tmp_path}/points/rows")
+    assert {(r.zone_id, r.time_ns) for r in on_disk.collect()} == {("kept", 400 * day)}
+
+
+def test_interrupted_change_is_finished(spark, tmp_path, monkeypatch):
+    store, w = PointStore(spark, str(tmp_path)), writes(spark)
+    store.merge(w.where("batch_id < 3"))
+    with monkeypatch.context() as broken:
+        finish, calls = PartitionedTable.finish, []
+        # The change is complete but not copied when the process dies.
+        broken.setattr(PartitionedTable, "finish", lambda t: finish(t) if len(calls) < 2 and not calls.append(1) else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.merge(w)
+    assert as_set(PointStore(spark, str(tmp_path)).read()) == as_set(latest_points(w))
+
+
+def test_each_line_is_sent_once(spark, tmp_path):
+    """A made-up sender that keeps its lines in files, as it runs on the executors."""
+    out = tmp_path / "received"
+    out.mkdir()
+
+    def sender(bucket, lines):
+        (out / uuid.uuid4().hex).write_text("".join(f"{bucket} {line}\n" for line in lines))
+
+    received = lambda: sorted(line for p in out.iterdir() for line in p.read_text().splitlines())
+    store, points = PointStore(spark, str(tmp_path / "store")), latest_points(writes(spark))
+    expected = sorted(f"{r.bucket} {r.line}" for r in line_protocol(points).collect())
+    store.deliver(points, sender)
+    assert received() == expected
+    store.deliver(points, sender)
+    assert received() == expected
+    store.deliver(points.withColumn("cfe_mean", F.when(F.col("bucket") == "Q2", 1.0).otherwise(F.col("cfe_mean"))), sender)
+    assert received() == sorted([*expected, "Q2 monthly_carbon_stats carbon_mean=3.5,cfe_mean=1.0 10"])
+
+
 def test_random_replay_orders(spark):
     rnd = random.Random(3)
     rows = []
