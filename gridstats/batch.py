@@ -431,6 +431,26 @@ def monthly_points_job(spark: SparkSession, data_dir: str, countries=("IT",)) ->
 MONTHLY_POINTS_JOB_SQL = f"SELECT 'monthly_carbon_stats' AS measurement, epoch_ns(strptime(period || '_01', '%Y_%m_%d')) AS time_ns, carbon_mean, cfe_mean FROM ({MONTHLY_CSV_IT}) m"
 
 
+def publish_points_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports of the CSV folder, and their points merged into the store that holds the logged ones."""
+    out = new_work_dir(spark, "publish")
+    store = PointStore(spark, f"{out}/store")
+    store.merge(datasets.point_log(spark, data_dir))
+    return jobs.publish_points_job(spark, _csv_readings(spark, data_dir), store, out)
+
+
+_FIELD_NAMES = ", ".join(point_ops.FIELDS)
+PUBLISH_POINTS_JOB_SQL = f"""
+WITH run AS (SELECT 'Q1' AS bucket, zone_id, * EXCLUDE (zone_id) FROM ({YEARLY_POINTS_JOB_SQL}) y
+             UNION ALL BY NAME SELECT 'Q2' AS bucket, * FROM ({MONTHLY_POINTS_JOB_SQL}) m)
+SELECT bucket, measurement, zone_id, time_ns, {_FIELD_NAMES}, true AS from_run FROM run
+UNION ALL
+SELECT bucket, measurement, zone_id, time_ns, {_FIELD_NAMES}, false FROM ({UPSERT_POINTS}) p
+WHERE NOT EXISTS (SELECT 1 FROM run r WHERE r.bucket = p.bucket AND r.measurement = p.measurement AND r.time_ns = p.time_ns
+                  AND r.zone_id IS NOT DISTINCT FROM p.zone_id)
+"""
+
+
 def ingest_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "ingest")
     return jobs.ingest_csv_to_parquet(spark, _lines(spark, data_dir), f"{out}/readings", f"{out}/quarantine",

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 250_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, cache: bool = False) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark df for broadcast when its row count is within max_rows.
 
-    The count stops after max_rows + 1 rows.  A side that is cheap to
-    recompute (a filtered scan) is recomputed by the join; with cache, an
-    expensive side (an aggregate over a whole scan) is kept for the join.
+    The count stops after max_rows + 1 rows.  The join then computes df again, so
+    one that takes a whole scan should be materialised first.
     """
-    if cache:
-        df = df.persist()
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

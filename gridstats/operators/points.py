@@ -10,6 +10,10 @@ the shuffle, so replaying writes in any order or twice changes nothing.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,17 +119,15 @@ def line_protocol(points: DataFrame) -> DataFrame:
     """One line-protocol line per point with at least one writable field.
 
     measurement[,zone_id=tag] field=value[,...] time_ns, with fields in a fixed
-    order, NaN and NULL fields left out, and values as shortest round-trip
+    order, NULL, NaN and infinite fields left out, and values as shortest round-trip
     decimals.
     """
-    field_texts = [
-        F.when(F.col(f).isNotNull() & ~F.isnan(f), F.concat(F.lit(f + "="), shortest_decimal(F.col(f))))
-        for f in FIELDS
-    ]
+    writable = {f: F.col(f).isNotNull() & ~F.isnan(f) & (F.abs(f) < math.inf) for f in FIELDS}
+    field_texts = [F.when(has_value, F.concat(F.lit(f + "="), shortest_decimal(F.col(f)))) for f, has_value in writable.items()]
     fields = F.concat_ws(",", *field_texts)
     head = F.concat(
         _escape(F.col("measurement")),
         F.when(F.col("zone_id").isNotNull(), F.concat(F.lit(",zone_id="), _escape(F.col("zone_id")))).otherwise(F.lit("")),
     )
     line = F.concat_ws(" ", head, fields, F.col("time_ns").cast("string"))
-    return points.where(fields != "").select(*IDENTITY, line.alias("line"))
+    return points.where(reduce(or_, writable.values())).select(*IDENTITY, line.alias("line"))

@@ -27,12 +27,11 @@ def mean(col: str, exact: bool = False) -> Column:
     By default a double sum divided by the count, whose last bits depend on
     the order rows are summed in.  With exact, values are summed as
     decimals with six places, so the result is the same in any order and
-    partitioning (values are rounded to six decimals and must stay below
-    1e12); this costs decimal arithmetic on every row.
+    partitioning (values are rounded to six decimals; a mean of values from 1e31 on is null); this costs decimal arithmetic on every row.
     """
     if not exact:
         return F.avg(col)
-    return F.sum(F.col(col).cast("decimal(18,6)")).cast("double") / F.count(col)
+    return F.try_sum(F.col(col).try_cast("decimal(38,6)")).cast("double") / F.count(col)
 
 
 def summary_stats(df: DataFrame, keys: list[Column | str], exact: bool = False) -> DataFrame:

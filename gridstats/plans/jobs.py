@@ -13,8 +13,14 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from gridstats.functions import csv_line, fixed6
+from gridstats.operators.corrections import latest_readings
+from gridstats.operators.filters import filter_monthly
 from gridstats.operators.points import FIELDS, IDENTITY, POINT_SCHEMA, monthly_points, yearly_points
+from gridstats.operators.spread import MEASURE_ROWS, spread
+from gridstats.operators.stats import MEASURE_PAIRS
 from gridstats.plans import reports
 from gridstats.sinks import csv_files
 from gridstats.session import materialise
@@ -143,12 +149,42 @@ def publish_points_job(spark: SparkSession, readings: DataFrame, store: PointSto
         *(F.col(f"s.{c}") for c in (*IDENTITY, *FIELDS)), F.coalesce("own", F.lit(False)).alias("from_run"))
 
 
+def current_readings_job(spark: SparkSession, rows: DataFrame, listing: DataFrame, table: str) -> DataFrame:
+    """Write one reading per zone and time, the one delivered last, as a table that every report can read.
+
+    `rows` are typed CSV readings with their file and line, `listing` the files' arrival times.  The table
+    is replaced as a whole and partitioned by country; see `operators.corrections.latest_readings`.
+    """
+    current = latest_readings(rows, listing)
+    current.hint("rebalance", "country").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("country").parquet(table)
+    return spark.read.schema(current.schema).parquet(table).select(*current.columns)
+
+
+PROFILE_HEADER = "hour,row_count," + ",".join(f"{p}_{s}" for p in ("carbon", "cfe") for s in ("mean", "min", "p25", "p50", "p75", "max"))
+
+
+def daily_profile_job(spark: SparkSession, readings: DataFrame, out_folder: str) -> DataFrame:
+    """How both measures are spread at each UTC hour of the day, one file profile_{country}.csv per country."""
+    values = filter_monthly(readings).select("country", F.hour("ts").alias("hour"), F.expr(MEASURE_ROWS))
+    by_measure = spread(values, ["country", "hour", "measure"], (25, 50, 75))
+    own = lambda measure, column: F.max(F.when(F.col("measure") == measure, F.col(column)))
+    columns = [own(measure, s).alias(f"{prefix}_{s}") for measure, prefix in MEASURE_PAIRS for s in ("mean", "min", "p25", "p50", "p75", "max")]
+    profile = materialise(by_measure.groupBy("country", "hour").agg(F.max("row_count").alias("row_count"), *columns))
+    line = csv_line(F.col("hour").cast("string"), F.col("row_count").cast("string"), *(fixed6(c) for c in profile.columns[3:]))
+    csv_files.write_per_country(spark, profile.select("country", "hour", line.alias("line")), out_folder, PROFILE_HEADER, ["hour"],
+                                "profile_{country}.csv")
+    return profile
+
+
 INGEST_COLUMNS = ["file_path", "line_no", "country", "year", *READINGS_COLUMNS[2:]]
 
 
 def ingest_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> tuple[DataFrame, DataFrame]:
     """Typed rows of valid time, and quarantined lines of invalid time, from CSV lines."""
-    parsed = parsed_csv(lines, folder, keep_line=True)
+    return _split_by_time(parsed_csv(lines, folder, keep_line=True))
+
+
+def _split_by_time(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("ts").isNotNull()).select(*INGEST_COLUMNS)
     bad = parsed.where(F.col("ts").isNull()).select("file_path", "line_no", "line")
     return good, bad
@@ -177,12 +213,17 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     the skipped files with their reason.
     """
     folder = folder or DEFAULT_CSV_FOLDER
-    good, bad = ingest_rows(lines, folder)
+    # Lines are read and parsed once; what a lost executor held is parsed again.
+    parsed = parsed_csv(lines, folder, keep_line=True).persist(StorageLevel.DISK_ONLY)
+    good, bad = _split_by_time(parsed)
     # Rebalance by partition keys: adaptive execution splits a hot country
     # over several tasks and merges small ones, so files come out even-sized.
-    (good.hint("rebalance", "country", "year").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("country", "year").parquet(table))
-    bad.write.mode("overwrite").parquet(quarantine)
+    try:
+        (good.hint("rebalance", "country", "year").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("country", "year").parquet(table))
+        bad.write.mode("overwrite").parquet(quarantine)
+    finally:
+        parsed.unpersist()
     if skipped is not None:
         skipped_files(lines, folder).write.mode("overwrite").parquet(skipped)
     return spark.read.schema(good.schema).parquet(table).select(*INGEST_COLUMNS)

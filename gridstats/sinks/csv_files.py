@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridstats.functions import csv_field, csv_line, fixed6
+from gridstats.session import materialise
 from gridstats.sinks import fs
 from gridstats.sources.text import read_text_lines
 
@@ -75,6 +76,7 @@ def write_per_country(spark: SparkSession, lines: DataFrame, folder: str, header
     """
     folder = folder.rstrip("/")
     tmp = f"{folder}/_tmp-{uuid.uuid4().hex}"
+    lines = materialise(lines)    # read twice below, for the countries and for their lines
     countries = lines.select("country").distinct()
     head = countries.select("country", F.lit(0).alias("_h"), F.lit(header).alias("line"))
     body = lines.select("country", F.lit(1).alias("_h"), "line", *order)

@@ -22,6 +22,7 @@ from gridstats.functions import (
     strip_cr,
 )
 from gridstats.operators.joins import broadcast_if_small
+from gridstats.session import materialise
 from gridstats.schema import HEADER_LINE, MEASURES, SHORT_NAMES
 from gridstats.sources import DEFAULT_CSV_FOLDER
 from gridstats.sources.landing import directly_in, is_result_file
@@ -42,16 +43,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def unexpected_headers(lines: DataFrame) -> DataFrame:
+    """The headers of files that don't begin with the expected one: few, so they are found once and kept."""
+    return broadcast_if_small(materialise(file_headers(lines).where(~F.col("header_ok")).select("file_path", "header")))
+
+
 def _with_own_header(lines: DataFrame) -> DataFrame:
     """Attach each line's own file header.
 
     Files with the expected header need no lookup; only the few files with
     another header are joined in, broadcast when small enough.
     """
-    other = file_headers(lines).where(~F.col("header_ok")).select(
-        "file_path", F.col("header").alias("_own_header")
-    )
-    joined = lines.join(broadcast_if_small(other), "file_path", "left")
+    joined = lines.join(unexpected_headers(lines).withColumnRenamed("header", "_own_header"), "file_path", "left")
     return joined.withColumn("_own_header", F.coalesce("_own_header", F.lit(HEADER_LINE)))
 
 
@@ -77,8 +80,7 @@ def scan_text_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFr
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Lines of files whose first line is the expected header; the rest are skipped."""
-    rejected = file_headers(lines).where(~F.col("header_ok")).select("file_path")
-    return lines.join(broadcast_if_small(rejected), "file_path", "left_anti")
+    return lines.join(unexpected_headers(lines), "file_path", "left_anti")
 
 
 def line_kind(line_no: Column, text: Column) -> Column:

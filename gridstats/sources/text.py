@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridstats.operators.joins import broadcast_if_small
-from gridstats.session import checkpoint_dir
+from gridstats.session import materialise
 
 
 def read_text_lines(spark: SparkSession, path, recursive: bool = False) -> DataFrame:
@@ -26,7 +26,7 @@ def read_text_lines(spark: SparkSession, path, recursive: bool = False) -> DataF
     return number_lines(raw)
 
 
-def number_lines(raw: DataFrame, materialise: bool = True) -> DataFrame:
+def number_lines(raw: DataFrame, fixed: bool = True) -> DataFrame:
     """Number lines read as (file_path, _block, line) rows, in file order.
 
     A line's number is the count of lines in the earlier splits of its file
@@ -42,11 +42,8 @@ def number_lines(raw: DataFrame, materialise: bool = True) -> DataFrame:
         "file_path", "_block", "line",
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_idx"),
     )
-    if materialise:
-        spark = raw.sparkSession
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
-        raw = raw.checkpoint(eager=True)
+    if fixed:
+        raw = materialise(raw)
     splits = raw.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )
@@ -54,7 +51,7 @@ def number_lines(raw: DataFrame, materialise: bool = True) -> DataFrame:
     offsets = splits.select(
         "file_path", "_block", "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
     )
-    numbered = raw.join(broadcast_if_small(offsets, cache=True), ["file_path", "_block"])
+    numbered = raw.join(broadcast_if_small(materialise(offsets)), ["file_path", "_block"])
     return numbered.select(
         "file_path",
         (F.col("_before") + F.col("_idx") - F.col("_first") + 1).alias("line_no"),

@@ -9,7 +9,7 @@ import pytest
 
 from gridstats.session import build_session
 
-TABLES = ("parquet_readings", "csv_lines", "landing_files", "point_log")
+TABLES = ("parquet_readings", "csv_lines", "landing_files", "point_log", "events")
 
 
 def data_root() -> str:
