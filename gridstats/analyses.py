@@ -6,6 +6,8 @@ whole tables; a NAME_SQL constant beside it states the same result as DuckDB SQL
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,25 @@ from gridstats.plans import jobs, reports
 from gridstats.session import materialise, new_work_dir
 from gridstats.sources import csv as csv_source
 from gridstats.sources.parquet import readings
-from gridstats.sql_fragments import CSV_READINGS, MONTHLY_VALID, READINGS, YEARLY_VALID
+from gridstats.schema import SOURCE_HEADERS
+from gridstats.sql_fragments import (
+    CSV_FOLDER,
+    CSV_READINGS,
+    HEADER,
+    HEADERS,
+    INGEST_COLUMNS,
+    LINES,
+    MONTHLY_VALID,
+    READINGS,
+    SHORT,
+    YEARLY_VALID,
+    country,
+    fields,
+    file_name,
+    in_folder,
+    parse_num,
+    parse_ts,
+)
 
 MEASURES = ("carbon_direct", "cfe_pct")
 
@@ -159,3 +179,34 @@ SELECT CAST(user_id AS BIGINT) AS site_id, strftime(ts, '%Y_%m') AS period, zone
        coalesce(sum(value) FILTER (WHERE c IS NOT NULL), 0) AS matched_kwh, coalesce(sum(value * c / 1000), 0) AS emissions_kg
 FROM j GROUP BY 1, 2, 3
 """
+
+
+def forecast_carbon_job(spark: SparkSession, data_dir: str, start: str = "2024-01-01 00:00:00", days: int = 28) -> DataFrame:
+    """Each zone's hourly carbon intensity to expect from `start` (UTC, a whole hour) on."""
+    hourly = series.hourly_means(filter_yearly_by_id(_readings(spark, data_dir)), "zone_id", "carbon_direct")
+    first = (datetime.fromisoformat(start) - datetime(1970, 1, 1)) // timedelta(hours=1)
+    return series.forecast(hourly, "zone_id", "carbon_direct", first, days).select(
+        "zone_id", series.hour_start().alias("hour"), F.col("carbon_direct_forecast").alias("carbon_forecast"))
+
+
+def recover_readings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of reordered files and with ISO times, added to the table of the CSV ingest."""
+    lines, out = datasets.csv_lines(spark, data_dir), new_work_dir(spark, "recover")
+    jobs.ingest_csv_to_parquet(spark, lines, f"{out}/readings", f"{out}/quarantine")
+    return jobs.recover_readings_job(spark, lines, f"{out}/readings", f"{out}/quarantine")
+
+
+_BY_NAME = ", ".join(f"nullif(f[list_position(h, '{name}')], '') AS {short}" for name, short in zip(SOURCE_HEADERS, SHORT))
+RECOVER_READINGS_JOB_SQL = f"""
+WITH heads AS (SELECT file_path, header, {fields('header')} AS h FROM ({HEADERS}) a),
+ t AS (SELECT file_path, line_no, header <> '{HEADER}' AS moved, {_BY_NAME}
+       FROM (SELECT l.file_path, line_no, header, h, {fields('l.t')} AS f FROM ({LINES}) l JOIN heads USING (file_path)
+             WHERE {in_folder('l.file_path', CSV_FOLDER)} AND suffix(l.file_path, '.csv') AND {file_name('l.file_path')} NOT LIKE '%result%'
+               AND line_no > 1 AND list_sort(h) = list_sort({list(SOURCE_HEADERS)})) b),
+ r AS (SELECT * REPLACE ({parse_ts("replace(ts, 'T', ' ')")} AS ts), ts LIKE '%T%' AS iso, {country()} AS country,
+         {parse_num('carbon_direct')} AS n1, {parse_num('carbon_lca')} AS n2, {parse_num('cfe_pct')} AS n3, {parse_num('re_pct')} AS n4 FROM t)
+SELECT {INGEST_COLUMNS}, concat_ws(',', CASE WHEN moved THEN 'columns' END, CASE WHEN iso THEN 'time' END) AS repair
+FROM (SELECT * REPLACE (n1 AS carbon_direct, n2 AS carbon_lca, n3 AS cfe_pct, n4 AS re_pct, CASE lower(data_estimated) WHEN 'true' THEN true WHEN 'false' THEN false END AS data_estimated),
+             CAST(year(ts) AS INT) AS year FROM r) x
+WHERE ts IS NOT NULL AND (moved OR iso)
+"""

@@ -68,3 +68,26 @@ def cleanest_stretches(hourly: DataFrame, key: str, hours: int = 4) -> DataFrame
     lowest = stretches.withColumn("least", F.min("carbon_mean").over(day)).where(F.col("carbon_mean") - F.col("least") < TIE)
     return lowest.groupBy(key, "day").agg(
         F.min("start_hour").alias("start_hour"), F.min_by("carbon_mean", "start_hour").alias("carbon_mean"), F.first("day_mean").alias("day_mean"))
+
+
+def forecast(hourly: DataFrame, key: str, measure: str, start: int, days: int, near: int = 30) -> DataFrame:
+    """Per key and hour from `start` on, for `days` days (300 at most): the measure to expect, never below 0.
+
+    That is the mean at the same hour of the day over all earlier years' days within `near` days of the same
+    season; without such, the mean at that hour of the day, or else of all hours.  Only hours before `start` count.
+    What is known of a key is reduced to one row for each day of the year and hour of the day first.
+    """
+    if days > 300:
+        raise ValueError("a forecast covers 300 days at most")
+    past = hourly.where(F.col("hour") < start)
+    day_of_year = lambda hour: F.dayofyear(F.expr(f"date_add(DATE '1970-01-01', int({hour} div 24))"))
+    known = past.groupBy(key, (F.col("hour") % 24).alias("clock"), (
+        F.pmod(day_of_year("hour") - day_of_year(f"{start}L") + near, F.lit(366)) - near).alias("day")).agg(
+        F.sum(measure).alias("total"), F.count(measure).alias("n"))
+    wanted = past.select(key).distinct().withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(start + 24 * days - 1)))).select(
+        key, "hour", (F.col("hour") % 24).alias("clock"), F.expr(f"int(hour div 24 - {start}L div 24)").alias("day"))
+    clock = Window.partitionBy(key, "clock")
+    mean = lambda rows: F.try_divide(F.sum("total").over(rows), F.sum("n").over(rows))
+    expected = F.coalesce(mean(clock.orderBy("day").rangeBetween(-near, near)), mean(clock), mean(Window.partitionBy(key)))
+    return known.unionByName(wanted, allowMissingColumns=True).select(
+        key, "hour", F.greatest(expected, F.lit(0.0)).alias(f"{measure}_forecast")).where("hour IS NOT NULL")

@@ -27,7 +27,7 @@ from gridstats.session import materialise
 from gridstats.sinks.point_store import PointStore, export_lines, same_point
 from gridstats.schema import READINGS_COLUMNS
 from gridstats.sources import DEFAULT_CSV_FOLDER
-from gridstats.sources.csv import file_headers, parsed_csv
+from gridstats.sources.csv import file_headers, parsed_csv, recovered_rows
 from gridstats.sources.landing import directly_in, is_result_file
 
 YEARLY_ORDER = ["year", "zone_id"]
@@ -229,6 +229,21 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     return spark.read.schema(good.schema).parquet(table).select(*INGEST_COLUMNS)
 
 
+def recover_readings_job(spark: SparkSession, lines: DataFrame, table: str, quarantine: str, folder: str | None = None) -> DataFrame:
+    """Add readings that the ingest could not read to its table, and leave in quarantine what stays unreadable.
+
+    See `sources.csv.recovered_rows` for what is repaired.  Rows that the table has already are not added
+    again.  An ingest replaces whole partitions, so run this after each.
+    """
+    found = materialise(recovered_rows(lines, folder or DEFAULT_CSV_FOLDER))
+    recovered = found.where("ts IS NOT NULL")
+    stored = spark.read.schema(recovered.select(*INGEST_COLUMNS).schema).parquet(table).select("file_path", "line_no")
+    new = recovered.select(*INGEST_COLUMNS).join(stored, ["file_path", "line_no"], "left_anti")
+    new.hint("rebalance", "country", "year").write.mode("append").partitionBy("country", "year").parquet(table)
+    found.where("ts IS NULL").select("file_path", "line_no", "line").write.mode("overwrite").parquet(quarantine)
+    return recovered.select(*INGEST_COLUMNS, "repair")
+
+
 def quarantine_job(spark: SparkSession, lines: DataFrame, table: str, folder: str | None = None) -> DataFrame:
     """Write the data lines the yearly report cannot use, with their first failing test, as a table."""
     from gridstats.operators.quality import quarantine_bad_lines

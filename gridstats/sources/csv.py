@@ -23,7 +23,7 @@ from gridstats.functions import (
 )
 from gridstats.operators.joins import broadcast_if_small
 from gridstats.session import materialise
-from gridstats.schema import HEADER_LINE, MEASURES, SHORT_NAMES
+from gridstats.schema import HEADER_LINE, MEASURES, SHORT_NAMES, SOURCE_HEADERS
 from gridstats.sources import DEFAULT_CSV_FOLDER
 from gridstats.sources.landing import directly_in, is_result_file
 
@@ -155,6 +155,31 @@ def csv_readings(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFram
     return parsed_csv(lines, folder).where(F.col("ts").isNotNull())
 
 
+def recovered_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> DataFrame:
+    """Lines that `parsed_csv` skips or gives no time, read after all: typed, with repair and the stored line.
+
+    repair 'columns': the file's header holds the source names, each once, in another order; fields are then taken
+    by name.  repair 'time': the time has a T between date and clock.  Lines whose time stays unreadable have a null
+    ts; lines that need no repair are left out.
+    """
+    files = csv_files_in(lines, folder).where(~is_result_file("file_path"))
+    names = F.array(*map(F.lit, SOURCE_HEADERS))
+    fields = csv_fields("header")
+    places = unexpected_headers(lines).select("file_path", F.when(
+        F.size(fields) == len(SOURCE_HEADERS), F.transform(names, lambda name: F.array_position(fields, name).cast("int"))).alias("places"))
+    own = files.join(places.withColumn("other", F.lit(True)), "file_path", "left").where(
+        F.col("other").isNull() | F.forall("places", lambda place: place > 0))
+    data = own.withColumn(TEXT, strip_cr(F.col("line"))).where(line_kind(F.col("line_no"), F.col(TEXT)) == "data")
+    found = csv_fields(TEXT)
+    ordered = F.when(F.col("places").isNull(), found).otherwise(F.transform("places", lambda place: F.get(found, place - 1)))
+    text = data.withColumn("_fields", ordered).select("file_path", "line_no", "line", "places", *field_texts(F.col("_fields")))
+    late = F.col("ts").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z")
+    repair = F.concat_ws(",", F.when(F.col("places").isNotNull(), "columns"), F.when(late, "time"))
+    text = text.withColumns({"repair": repair, "ts": F.when(late, F.translate("ts", "T", " ")).otherwise(F.col("ts"))})
+    typed = text.select("file_path", "line_no", "line", "repair", country_or_unknown("file_path").alias("country"), *typed_fields(text))
+    return typed.withColumn("year", F.year("ts")).where((F.col("repair") != "") | F.col("ts").isNull())
+
+
 def csv_readings_from_folder(spark, folder: str) -> DataFrame:
     """Typed readings of a CSV landing folder on any Hadoop file system."""
     from gridstats.sinks.fs import qualified

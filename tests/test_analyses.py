@@ -8,15 +8,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from gridstats import analyses
 from gridstats.operators.clusters import cluster_line
 from gridstats.operators.corrections import latest_readings, report_changes
 from gridstats.operators.emissions import usage_emissions
 from gridstats.operators.outliers import unusual_values
-from gridstats.operators.series import cleanest_stretches, fill_gaps, hour_number, hour_start, hourly_means
+from gridstats.operators.series import cleanest_stretches, fill_gaps, forecast, hour_number, hour_start, hourly_means
 from gridstats.operators.spread import spread
 from gridstats.plans import jobs, reports
-from gridstats.schema import READINGS_SCHEMA
+from gridstats.schema import HEADER_LINE, READINGS_SCHEMA, SOURCE_HEADERS
 from gridstats.sinks.point_store import PointStore
+from tests.conftest import data_root
 
 T0 = dt.datetime(2023, 12, 31, 20)
 
@@ -173,3 +175,43 @@ def test_publishing_again_changes_nothing(spark, tmp_path):
     assert [len(lines) for _, lines in sorted(first[2].items())] == [3, 2]
     assert {r.bucket: r.retention_days for r in store.buckets.read().collect()} == {"Q1": 0, "Q2": 0}
     assert (tmp_path / "out" / "query1_IT.csv").exists() and (tmp_path / "out" / "query2_IT_full.csv").exists()
+
+
+def test_forecast_knows_season_and_hour_and_only_the_past(spark, hourly):
+    """Hours since 31 December 2023 20:00: 4 is midnight of the first day forecast."""
+    year = 366 * 24
+    rows = [(4 - year, "a", 100.0, 1.0), (28 - year, "a", 200.0, 1.0), (5 - year, "a", 7.0, 1.0), (4 - year // 2, "a", 900.0, 1.0), (-1, "b", 3.0, 1.0),
+            (4, "a", 1e9, 1.0), (6, "late", 1.0, 1.0)]
+    start = (T0 - dt.datetime(1970, 1, 1)) // dt.timedelta(hours=1) + 4
+    found = {(r.zone_id, r.hour - start): r.carbon_direct_forecast for r in forecast(hourly(rows), "zone_id", "carbon_direct", start, 2).collect()}
+    assert len(found) == 2 * 48 and {z for z, _ in found} == {"a", "b"}
+    assert found["a", 0] == found["a", 24] == 150.0 and found["a", 1] == 7.0 and found["a", 2] == (100 + 200 + 7 + 900) / 4 and found["b", 30] == 3.0
+
+
+def test_forecast_beats_the_mean_of_the_past(spark):
+    folder = f"{data_root()}/sf0.01"
+    predicted = analyses.forecast_carbon_job(spark, folder)
+    valid = analyses.fill_hourly_gaps_job(spark, folder).where("NOT filled")
+    means = valid.where("hour < '2024-01-01'").groupBy("zone_id").agg(F.avg("carbon_direct").alias("mean"))
+    errors = predicted.join(valid, ["zone_id", "hour"]).join(means, "zone_id").selectExpr(
+        "sum(abs(carbon_forecast - carbon_direct)) AS own", "sum(abs(mean - carbon_direct)) AS plain").first()
+    assert errors.own <= 0.9 * errors.plain
+    assert predicted.where("carbon_forecast IS NULL OR carbon_forecast < 0").isEmpty()
+
+
+def test_recovered_readings_are_added_once(spark, tmp_path):
+    """Made-up deliveries: a file with its columns in another order, ISO times, and a time that nobody can read."""
+    moved = ",".join(reversed(SOURCE_HEADERS))
+    files = {"IT_2021_1.csv": [HEADER_LINE, "2021-01-01 00:00:00,Italy,N,IT,1,,2,,,,", "2021-01-01T01:00:00,Italy,N,IT,3,,4,,,,", "2021-01-01,Italy,N,IT,3,,4,,,,"],
+             "SE_2021_1.csv": ["\ufeff" + moved, ",false,,,7,,n/a,SE,N,Sweden,2022-05-01 00:00:00", ",,,,7,,5,SE,N,Sweden,2022-05-01T00:00:00\r", moved],
+             "FR_2021_1.csv": ["time,zone", "2021-01-01 00:00:00,FR"]}
+    lines = spark.createDataFrame([("/data/csv/hourly/" + f, i, x) for f, own in files.items() for i, x in enumerate(own, 1)],
+                                  "file_path string, line_no long, line string")
+    table, quarantine = f"{tmp_path}/readings", f"{tmp_path}/quarantine"
+    jobs.ingest_csv_to_parquet(spark, lines, table, quarantine)
+    for _ in range(2):
+        found = jobs.recover_readings_job(spark, lines, table, quarantine).collect()
+        assert sorted((r.country, r.line_no, r.year, r.carbon_direct, r.cfe_pct, r.repair) for r in found) == [
+            ("IT", 3, 2021, 3.0, 4.0, "time"), ("SE", 2, 2022, None, 7.0, "columns"), ("SE", 3, 2022, 5.0, 7.0, "columns,time")]
+        assert spark.read.parquet(table).count() == 4
+        assert sorted(r.line_no for r in spark.read.parquet(quarantine).collect()) == [4, 4]
