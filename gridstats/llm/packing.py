@@ -13,6 +13,7 @@ A null text is empty: its document is the separator alone.  Repeated rows are pa
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -32,16 +33,29 @@ END_OF_TEXT = "<|endoftext|>"
 GROUP_STRIDE = 1 << 32
 
 
+# White space that the splitter would give up on; the last of it may belong to the next word.
+LONG_SPACE = re.compile(r"\s{10000,}(?=\s\S|\Z)")
+
+
 @cache
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def _encoding(ranks: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """An encoder from the content of a rank file: a base64 token and its id a line; the next free id ends texts."""
     table = {base64.b64decode(token): int(i) for token, i in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
 
 
-def token_ids(text: str, encoding: tiktoken.Encoding) -> bytes:
-    """The ids of a whole text as little-endian unsigned 32-bit numbers; END_OF_TEXT in it is the id of that name."""
-    ids = encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text)
+def token_ids(text: str, ranks: bytes) -> bytes:
+    """The ids of a whole text as little-endian unsigned 32-bit numbers; END_OF_TEXT in it is the id of that name.
+
+    Very long white space is a word of its own, and is encoded apart from the text around it.
+    """
+    ids, at = [], 0
+    for space in LONG_SPACE.finditer(text):
+        ids += _encoding(ranks).encode(text[at : space.start()], allowed_special="all")
+        ids += _encoding(ranks, r"\s+").encode_ordinary(space.group())
+        at = space.end()
+    rest = text[at:]
+    ids += _encoding(ranks).encode(rest, allowed_special="all") if END_OF_TEXT in rest else _encoding(ranks).encode_ordinary(rest)
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
@@ -58,11 +72,10 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, separator:
     end = struct.pack("<I", separator)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
         for part in text_slices(batches, "text", 1 << 20):
             row, start, length, total, ids = [], [], [], [], []
             for i, text in enumerate(part.column("text").to_pylist()):
-                own = (token_ids(text, encoding) if text else b"") + end
+                own = (token_ids(text, ranks) if text else b"") + end
                 at = 0
                 for size in cut(len(own) // 4, capacity):
                     row.append(i), start.append(at), length.append(size), total.append(len(own) // 4)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
+EMAIL = r"(?<![\p{L}\p{M}\w.%+-])[\p{L}\p{M}\w.%+-]++@[\p{L}\p{M}0-9-]++(?:\.[\p{L}\p{M}0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,}+|[0-9A-F]{24,}+)(?![0-9A-Za-z])"
 # After a country code, digits stand in groups of any length: ten with +1 and +7, else up to fifteen with the code.
 # The second form is the French one.  In the others, marks may stand between the parts, as in quoted or decorated text.
@@ -44,13 +44,13 @@ IBAN = (rf"(?<!\w)[A-Z]{{2}}(?!00|01|99)\d{{2}} ?[A-Z0-9]{{4}}(?:{_GROUP}{{2,6}}
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Signor", "Господин")
 FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Signora", "Госпожа")
 _TITLE = rf"(?:{'|'.join(sorted(MALE + FEMALE, key=len, reverse=True))})"
-_TITLES = rf"{_TITLE}\.? (?:(?:Dr|Prof|Professor|Doktor|Doctor|Docteur|Доктор)\.? )*"
+_TITLES = rf"{_TITLE}\.? (?:(?:Dr|Prof|Professor|Doktor|Doctor|Docteur|Доктор)\.? ){{0,8}}"
 # A word of a name: Smith, McCoy, O'Brien, d'Arc; not the s of Smith's.
 WORD = r"(?<![\p{L}\p{M}])(?:\p{L}[\x27’])?\p{Lu}[\p{L}\p{M}]++(?:[\x27’]\p{Lu}[\p{L}\p{M}]++)*+"
 _PARTICLES = r"(?:(?:von|van|vom|de|del|della|di|da|du|dos|ter)(?: (?:der|den|dem|la|las|los))? )?"
-_PART = rf"{_PARTICLES}(?!{_TITLE}(?!\p{{L}}))(?:{WORD}|(?:\p{{Lu}}\.)+|\p{{Lu}}(?= \p{{Lu}}))"
-# Initials without a space after them, as in J.Smith, too.
-NAME = rf"(?<!\p{{L}}){_TITLES}{_PART}(?:(?:[ -]|(?<=\.)){_PART})*"
+_PART = rf"{_PARTICLES}(?!{_TITLE}(?!\p{{L}}))(?:{WORD}|(?:\p{{Lu}}\.)++|\p{{Lu}}(?= \p{{Lu}}))"
+# Initials without a space after them, as in J.Smith, too.  Repeats never give back what they took, so names of any length need no stack.
+NAME = rf"(?<!\p{{L}}){_TITLES}{_PART}(?:(?:[ -]|(?<=\.)){_PART})*+"
 ANY = "|".join((EMAIL, NAME, SECRET, IPV4, IBAN, NUMBER, PHONE))
 
 # Surrogate names by script and kind.
@@ -77,13 +77,13 @@ def _bind(value: Column, f: Callable[[Column], Column]) -> Column:
 def _shifted(half: Column, seed: Column, letters: int) -> Column:
     """Each digit and ASCII letter moved within its alphabet (the first `letters` letters) by a hash of the seed and its place."""
 
-    def move(c: Column, i: Column) -> Column:
+    def move(seed: Column, c: Column, i: Column) -> Column:
         by = F.xxhash64(seed, i)
         within = lambda first, n: F.char(F.pmod(F.ascii(c) - ord(first) + F.pmod(by, F.lit(n)), F.lit(n)) + ord(first))
         return (F.when(c.between("0", "9"), within("0", 10)).when(c.between("a", "z"), within("a", letters))
                 .when(c.between("A", "Z"), within("A", letters)).otherwise(c))
 
-    return F.array_join(F.transform(F.split(half, ""), move), "")
+    return F.array_join(_bind(seed, lambda own: F.transform(F.split(half, ""), lambda c, i: move(own, c, i))), "")
 
 
 def _permuted(value: Column, key: str, letters: int = 26) -> Column:
@@ -153,11 +153,13 @@ def _rewritten(text: Column, pattern: str, new: Column) -> Column:
 
 def _name_words(name: Column) -> Column:
     """The words after a name's titles, each with the list it belongs to: male, female or family, and a script."""
-    parts = F.split(F.regexp_replace(name, f"^{_TITLES}", ""), " ")
     gender = F.when(F.regexp_extract(name, r"^\p{L}+", 0).isin(*MALE), "male").otherwise("female")
-    return F.flatten(F.transform(parts, lambda part, i: F.transform(F.regexp_extract_all(part, F.lit(WORD), 0), lambda w: F.struct(
-        F.when(w.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"),
-        F.when(i < F.size(parts) - 1, gender).otherwise("family").alias("kind"), w.alias("word")))))
+    parts = F.split(F.regexp_replace(name, f"^{_TITLES}", ""), " ")
+    # Bound, so that a long name is taken apart once and not for each of its words.
+    return _bind(F.struct(parts.alias("parts"), (F.size(parts) - 1).alias("last"), gender.alias("gender")), lambda whole: F.flatten(
+        F.transform(whole["parts"], lambda part, i: F.transform(F.regexp_extract_all(part, F.lit(WORD), 0), lambda w: F.struct(
+            F.when(w.rlike(r"^\p{IsCyrillic}"), "cyrillic").otherwise("latin").alias("script"),
+            F.when(i < whole["last"], whole["gender"]).otherwise("family").alias("kind"), w.alias("word"))))))
 
 
 def _listed(word: Column, key: str) -> Column:

@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gridstats.datasets import load
@@ -336,3 +337,21 @@ def test_similar_sets_share_a_signature(percent):
         for b in (np.r_[a[replaced:], rng.integers(0, 2**63, replaced, dtype=np.uint64)], a[: -(-size * percent // 100)]):
             found, row = jaccard_join.signatures(np.r_[a, b], np.repeat([0, 1], [len(a), len(b)]), 2, percent)
             assert len(np.intersect1d(found[row == 0], found[row == 1]))
+
+
+def test_long_white_space_is_tokenized(spark):
+    """Made-up texts of white space that splitters give up on, against the tokenizer's own library."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
+        ranks = file.read()
+    library = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    for text in (" " * 1_000_000, "a" + "\n" * 300_000 + " b  c", " " * 20_000 + "\nb" + "\t" * 15_000 + "c<|endoftext|>" + " " * 10_000, " " * 10_001 + "x"):
+        assert packing.token_ids(text, ranks) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_very_long_values_are_replaced(spark):
+    """A made-up name of 20,000 words and an address with 20,000 dots."""
+    made = ["Mr " + "Berg Holm " * 10_000 + "came", "see a@" + "b." * 20_000 + "de now", "von jörg.müller@example.de"]
+    found = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(made)), DOC), "k").orderBy("doc_id").collect()
+    assert [r.n_replaced for r in found] == [1, 1, 1]
+    assert "Berg" not in found[0].text and found[0].text.endswith(" came") and found[1].text.endswith(" now") and "rg.m" not in found[2].text
