@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from gridstats.__main__ import main
+from gridstats.sinks.point_store import PointStore
 from tests.test_dirty_csv import IT_LINES, SE_LINES
 
 
@@ -29,3 +30,8 @@ def test_reports_from_command_line(spark):
         ]
     with open(os.path.join(out, "query2_IT_rk.csv")) as f:
         assert len(f.read().splitlines()) == 17
+    main(["publish", "--csv", landing, "--out", os.path.join(root, "published"), "--store", os.path.join(root, "store")])
+    with open(os.path.join(root, "published", "query1_IT.csv")) as f, open(os.path.join(out, "query1_IT.csv")) as g:
+        assert f.read() == g.read()
+    points = PointStore(spark, os.path.join(root, "store")).read().groupBy("bucket").count().collect()
+    assert {r.bucket for r in points} == {"Q1", "Q2"} and {r["count"] for r in points if r.bucket == "Q2"} == {4}
