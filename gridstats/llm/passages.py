@@ -86,7 +86,7 @@ class SuffixAutomaton:
                 matched = self.length[state]
             if symbol in self.next[state]:
                 state, matched = self.next[state][symbol], matched + 1
-            while self.length[self.link[state]] >= size:  # longer matches say no more about this run
+            while state and self.length[self.link[state]] >= size:  # longer matches say no more about this run
                 state = self.link[state]
                 matched = self.length[state]
             if i >= size - 1:
@@ -114,6 +114,7 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, "key bigint, doc_id bigint")
 
 
+WORD_BYTES = 8  # of each word's hash: fewer would take different words for the same
 PASSAGE = "id bigint, doc_id bigint, start int, key bigint, words binary"
 
 
@@ -130,8 +131,8 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
                 if own.is_valid:
                     shared[a:b] = np.isin(key[a:b].view(np.int64), own.values.to_numpy())
             key, start, windows, row = key[shared], start[shared], windows[shared], row[shared]
-            short = hashes.astype("<u4")
-            words = [short[a : a + n + size - 1].tobytes() for a, n in zip(start.tolist(), windows.tolist())]
+            whole = hashes.astype("<u8")
+            words = [whole[a : a + n + size - 1].tobytes() for a, n in zip(start.tolist(), windows.tolist())]
             begins = np.cumsum(counts) - counts
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(key), pa.int64()), part.column("doc_id").take(pa.array(row)), pa.array((start - begins[row]).astype(np.int32)),
@@ -160,17 +161,17 @@ def _first_documents(passages: DataFrame, size: int, shard_words: int) -> DataFr
                     yield solve(shard)
                     shard, held = [], 0
                 last = key
-                shard.append((i, np.frombuffer(words, "<u4").tolist(), first))
-                held += len(words) // 4
+                shard.append((i, np.frombuffer(words, "<u8").tolist(), first))
+                held += len(words) // WORD_BYTES
         if shard:
             yield solve(shard)
 
-    large = F.broadcast(passages.groupBy("key").agg(F.sum(F.length("words")).alias("bytes")).where(F.col("bytes") > 4 * shard_words).select("key"))
+    large = F.broadcast(passages.groupBy("key").agg(F.sum(F.length("words")).alias("bytes")).where(F.col("bytes") > WORD_BYTES * shard_words).select("key"))
     sharded = (passages.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
                .mapInArrow(run, "id bigint, firsts array<bigint>").select("id", F.lit(0).alias("at"), "firsts"))
-    places = F.sequence(F.lit(0), (F.length("words") / 4).cast("int") - size)
+    places = F.sequence(F.lit(0), (F.length("words") / WORD_BYTES).cast("int") - size)
     windows = (passages.join(large, "key", "left_semi").select("id", "words", "first", F.explode(places).alias("at"))
-               .select("id", "at", "first", F.substring("words", F.col("at") * 4 + 1, F.lit(4 * size)).alias("window")))
+               .select("id", "at", "first", F.substring("words", F.col("at") * WORD_BYTES + 1, F.lit(WORD_BYTES * size)).alias("window")))
     least = windows.groupBy("window").agg(F.min("first").alias("least"))
     return sharded.union(windows.join(least, "window").select("id", "at", F.array("least").alias("firsts")))
 

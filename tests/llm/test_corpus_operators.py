@@ -355,3 +355,17 @@ def test_very_long_values_are_replaced(spark):
     found = surrogates.replace_personal_data(spark.createDataFrame(list(enumerate(made)), DOC), "k").orderBy("doc_id").collect()
     assert [r.n_replaced for r in found] == [1, 1, 1]
     assert "Berg" not in found[0].text and found[0].text.endswith(" came") and found[1].text.endswith(" now") and "rg.m" not in found[2].text
+
+
+def test_passages_that_differ_in_one_word_stay(spark):
+    """Made-up texts: the two words differ, though half of the bits of their hashes are the same."""
+    shared = " ".join(f"w{i}" for i in range(12))
+    docs = spark.createDataFrame([(1, f"{shared} n243554"), (2, f"{shared} n262159"), (3, f"{shared} n243554")], DOC)
+    assert {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(docs).collect()} == {1: 0, 2: 0, 3: 13}
+
+
+def test_unknown_words_match_no_document():
+    automaton = passages.SuffixAutomaton()
+    automaton.add([1, 2, 3, 4], 7)
+    automaton.finish()
+    assert automaton.first_documents([9, 9, 9, 1, 2], 2) == [1 << 62] * 3 + [7]
