@@ -6,9 +6,11 @@ has at most one difference, and of its second-level parts all but one agree.  Ea
 therefore emits a signature for every choice of second-level parts, and similar sets share one.
 Set sizes are cut into bands, since the number of parts depends on the size.
 
-Documents that share a signature are compared exactly.  First each meets the smallest id
-of its signatures; documents that are still apart within a signature then meet each other, so no link
-that would join two groups is missed, while large groups of copies cost one comparison each.
+Documents that share a signature are compared exactly.  Equal sets are linked at once and go on as one.
+Each other document meets the smallest id of its signatures.  Documents that are still apart within a
+signature then meet those of other groups with which they share one of their rarest shingles, as all
+similar sets do: no link that would join two groups is missed, and documents that only have a common
+passage in common never meet.
 
 Null and blank texts have no shingles and link with nothing.  Texts shorter than a shingle
 count as one.  Equal rows are copies of each other.
@@ -23,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gridstats.llm.batches import hashed_words, mix, text_slices, window_hashes
 from gridstats.llm.components import component_ids, settled, shared_keys
@@ -190,6 +193,50 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return _joined(settled(_joined(pairs, sets, ["size", "sketch"], may_be)), sets, ["shingles"], are)
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """(a, b): every document b whose set a smaller document has too, and the smallest such a."""
+    digests = sets.select("doc_id", F.md5("shingles").alias("digest"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    return digests.join(first.select("digest", "a"), "digest").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+
+
+def _elements(sets: DataFrame) -> DataFrame:
+    """doc_id, size and each shingle of the sets."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "shingles", 1 << 20):
+            sizes = part.column("size").to_numpy()
+            rows = part.select(["doc_id", "size"]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
+            shingles = _unpacked(np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint8))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingles.view(np.int64))], ["doc_id", "size", "shingle"])
+
+    return sets.select("doc_id", "size", "shingles").mapInArrow(run, "doc_id bigint, size bigint, shingle bigint")
+
+
+def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, shingle) such that similar sets have one of them in common.
+
+    With shingles ordered from rare to frequent, all that two similar sets share lies at or after the
+    rarest one shared, and that is at least `percent` of either set.  Documents that only share a common
+    passage have too little after any shingle, and so none of these.
+    """
+    elements = _elements(sets)
+    shared = elements.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    onwards = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle")))
+    return (elements.join(shared, "shingle").withColumn("onwards", onwards)
+            .where(100 * F.col("onwards") >= percent * F.col("size")).select("doc_id", "shingle"))
+
+
+def _across_groups(rows: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents of different groups that have a key in common, from rows (key, doc_id, component_id)."""
+    groups = rows.select("key", "component_id").distinct()
+    meeting = (groups.withColumnRenamed("component_id", "one").join(groups.withColumnRenamed("component_id", "other"), "key")
+               .where("one < other"))
+    side = lambda group, name: rows.select("key", F.col("component_id").alias(group), F.col("doc_id").alias(name))
+    return (meeting.join(side("one", "x"), ["key", "one"]).join(side("other", "y"), ["key", "other"])
+            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, component_id) of documents that link with another: the smallest doc_id that links lead to.
 
@@ -199,10 +246,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     candidates = settled(shared_keys(_signature_rows(rows, words, percent)))
     members = candidates.select("doc_id").distinct()
     sets = settled(_sets(rows.join(members, "doc_id", "left_semi"), words))
+    copies = settled(_copies(sets))
+    # The first document of a signature is never a later copy, since copies have all signatures in common.
+    candidates = candidates.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     firsts = candidates.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = settled(_similar(firsts, sets, percent))
+    links = copies.union(settled(_similar(firsts, sets, percent)))
     groups = component_ids(links)
-    # Copies that are too far from the first may be near another one: a second centre leaves few of them apart.
+    # Documents that are too far from the first may be near another one: a second centre leaves few of them apart.
     apart = _apart(candidates, groups)
     if apart.isEmpty():
         return groups
@@ -214,10 +264,10 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     apart = _apart(apart, groups)
     if apart.isEmpty():
         return groups
-    left = apart.select("key", F.col("doc_id").alias("a"), F.col("component_id").alias("a_group"))
-    right = apart.select("key", F.col("doc_id").alias("b"), F.col("component_id").alias("b_group"))
-    rest = left.join(right, "key").where("a < b AND a_group <> b_group").select("a", "b").distinct()
-    more = settled(_similar(rest, sets, percent))
+    left = apart.select("doc_id", "component_id").distinct()
+    rare = settled(_rare_elements(sets.join(left, "doc_id", "left_semi"), percent).join(left, "doc_id")
+                   .select(F.col("shingle").alias("key"), "doc_id", "component_id"))
+    more = settled(_similar(_across_groups(rare), sets, percent))
     return groups if more.isEmpty() else component_ids(links.union(more))
 
 

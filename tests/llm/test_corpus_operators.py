@@ -312,6 +312,19 @@ def test_near_duplicates(spark, odd, made_up, size, percent):
         assert rows(groups.where("doc_id <> component_id")) == linked(of, size, percent)
 
 
+def test_a_common_passage_makes_no_pairs(spark):
+    """Made-up texts: 200 that share two thirds of their words, two of them alike otherwise too, and each one once more."""
+    common = " ".join(f"c{i}" for i in range(80))
+    made = {n: f"{common} " + " ".join(f"w{i}x{n if n != 150 or i < 2 else 90}" for i in range(40)) for n in range(200)}
+    docs = spark.createDataFrame([(n + more, text) for n, text in made.items() for more in (0, 1_000)], DOC)
+    sets = jaccard_join._sets(docs, 5)
+    assert rows(jaccard_join._copies(sets)) == [(n, n + 1_000) for n in range(200)]
+    rare = jaccard_join._rare_elements(sets.where("doc_id < 1000"), 80).selectExpr("shingle AS key", "doc_id", "doc_id AS component_id")
+    assert rows(jaccard_join._across_groups(rare)) == [(90, 150)]
+    groups = dict(rows(jaccard_join.near_duplicate_groups(docs)))
+    assert groups == {n + more: 90 if n == 150 else n for n in range(200) for more in (0, 1_000)}
+
+
 def test_pipeline(spark, odd):
     docs = load(spark, odd, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
