@@ -18,8 +18,9 @@ no automaton: its windows are compared one by one, dealt out by the whole window
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from gridstats.llm.batches import hashed_words, split_words, text_slices, whole_
 from gridstats.llm.components import settled, shared_keys
 
 ANCHOR_WORDS = 6
-SHARD_WORDS = 200_000
+SHARD_BYTES = 1_200_000  # of the distinct passages in one automaton
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -38,14 +39,14 @@ class SuffixAutomaton:
     """All parts of a set of sequences, each with the smallest document that holds it."""
 
     def __init__(self) -> None:
-        self.next: list[dict[int, int]] = [{}]
+        self.next: list[dict[Hashable, int]] = [{}]
         self.link, self.length, self.first = [-1], [0], [1 << 62]
 
-    def _state(self, length: int, link: int, edges: dict[int, int]) -> int:
+    def _state(self, length: int, link: int, edges: dict[Hashable, int]) -> int:
         self.next.append(edges), self.link.append(link), self.length.append(length), self.first.append(1 << 62)
         return len(self.next) - 1
 
-    def _split(self, at: int, symbol: int, to: int) -> int:
+    def _split(self, at: int, symbol: Hashable, to: int) -> int:
         """The state for what `symbol` gives after `at`, parted from the longer texts of state `to`."""
         if self.length[to] == self.length[at] + 1:
             return to
@@ -56,7 +57,7 @@ class SuffixAutomaton:
             at = self.link[at]
         return copy
 
-    def add(self, sequence: list[int], document: int) -> None:
+    def add(self, sequence: list[Hashable], document: int) -> None:
         last = 0
         for symbol in sequence:
             if symbol in self.next[last]:
@@ -77,7 +78,7 @@ class SuffixAutomaton:
             up = self.link[state]
             self.first[up] = min(self.first[up], self.first[state])
 
-    def first_documents(self, sequence: list[int], size: int) -> list[int]:
+    def first_documents(self, sequence: list[Hashable], size: int) -> list[int]:
         """For each run of `size` symbols, the smallest document that has it; 2**62 for none."""
         state, matched, out = 0, 0, []
         for i, symbol in enumerate(sequence):
@@ -114,7 +115,17 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(find, "key bigint, doc_id bigint")
 
 
-WORD_BYTES = 8  # of each word's hash: fewer would take different words for the same
+LONG_WORD = 40  # bytes; longer words are compared by a digest, so that they take no more room than others
+
+
+def comparable_words(text: str | None) -> list[bytes]:
+    """The words of a text, with a 128-bit digest in place of each long one.  No word can look like a digest: it starts with a byte that UTF-8 lacks."""
+    words = split_words(text)
+    if max(map(len, words), default=0) > LONG_WORD:
+        words = [w if len(w) <= LONG_WORD else b"\xff" + hashlib.md5(w).hexdigest().encode() for w in words]
+    return words
+
+
 PASSAGE = "id bigint, doc_id bigint, start int, key bigint, words binary"
 
 
@@ -123,7 +134,8 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            hashes, counts = hashed_words([split_words(t) for t in part.column("text").to_pylist()])
+            texts = part.column("text").to_pylist()
+            hashes, counts = hashed_words([split_words(t) for t in texts])
             key, start, windows, row = anchored_passages(hashes, counts, size)
             shared = np.zeros(len(key), bool)
             ends = np.searchsorted(row, np.arange(part.num_rows), "right").tolist()
@@ -131,20 +143,23 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
                 if own.is_valid:
                     shared[a:b] = np.isin(key[a:b].view(np.int64), own.values.to_numpy())
             key, start, windows, row = key[shared], start[shared], windows[shared], row[shared]
-            whole = hashes.astype("<u8")
-            words = [whole[a : a + n + size - 1].tobytes() for a, n in zip(start.tolist(), windows.tolist())]
-            begins = np.cumsum(counts) - counts
+            start = start - (np.cumsum(counts) - counts)[row]
+            words, of, last = [], [], -1
+            for i, a, n in zip(row.tolist(), start.tolist(), windows.tolist()):
+                if i != last:
+                    of, last = comparable_words(texts[i]), i
+                words.append(b" ".join(of[a : a + n + size - 1]))
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(key), pa.int64()), part.column("doc_id").take(pa.array(row)), pa.array((start - begins[row]).astype(np.int32)),
+                [pa.nulls(len(key), pa.int64()), part.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
                  pa.array(key.view(np.int64)), pa.array(words, pa.binary())], ["id", "doc_id", "start", "key", "words"])
 
     return docs.select("doc_id", "text", "keys").mapInArrow(find, PASSAGE).withColumn("id", F.xxhash64("key", "words"))
 
 
-def _first_documents(passages: DataFrame, size: int, shard_words: int) -> DataFrame:
+def _first_documents(passages: DataFrame, size: int, shard_bytes: int) -> DataFrame:
     """id, `at` and `firsts`, the first document of each window from the at-th on, of distinct passages (id, key, words, first)."""
 
-    def solve(shard: list[tuple[int, list[int], int]]) -> pa.RecordBatch:
+    def solve(shard: list[tuple[int, list[bytes], int]]) -> pa.RecordBatch:
         automaton = SuffixAutomaton()
         for _, words, first in shard:
             automaton.add(words, first)
@@ -157,21 +172,32 @@ def _first_documents(passages: DataFrame, size: int, shard_words: int) -> DataFr
         shard, held, last = [], 0, None
         for batch in batches:
             for i, key, words, first in zip(*(c.to_pylist() for c in batch.select(["id", "key", "words", "first"]).columns)):
-                if held >= shard_words and key != last:
+                if held >= shard_bytes and key != last:
                     yield solve(shard)
                     shard, held = [], 0
                 last = key
-                shard.append((i, np.frombuffer(words, "<u8").tolist(), first))
-                held += len(words) // WORD_BYTES
+                shard.append((i, words.split(b" "), first))
+                held += len(words)
         if shard:
             yield solve(shard)
 
-    large = F.broadcast(passages.groupBy("key").agg(F.sum(F.length("words")).alias("bytes")).where(F.col("bytes") > WORD_BYTES * shard_words).select("key"))
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in text_slices([batch], "words", 1 << 20)):
+            split = [words.split(b" ") for words in part.column("words").to_pylist()]
+            counts = np.array([len(words) - size + 1 for words in split])
+            at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            windows = [hashlib.md5(b" ".join(words[a : a + size])).digest() for words, n in zip(split, counts.tolist()) for a in range(n)]
+            of = pa.array(np.repeat(np.arange(len(split)), counts))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id").take(of), pa.array(at, pa.int32()), part.column("first").take(of), pa.array(windows, pa.binary())],
+                ["id", "at", "first", "window"])
+
+    sizes = passages.groupBy("key").agg(F.sum(F.length("words")).alias("bytes"))
+    large = settled(sizes.where(F.col("bytes") > shard_bytes).select("key"))
     sharded = (passages.join(large, "key", "left_anti").repartition("key").sortWithinPartitions("key")
                .mapInArrow(run, "id bigint, firsts array<bigint>").select("id", F.lit(0).alias("at"), "firsts"))
-    places = F.sequence(F.lit(0), (F.length("words") / WORD_BYTES).cast("int") - size)
-    windows = (passages.join(large, "key", "left_semi").select("id", "words", "first", F.explode(places).alias("at"))
-               .select("id", "at", "first", F.substring("words", F.col("at") * WORD_BYTES + 1, F.lit(WORD_BYTES * size)).alias("window")))
+    windows = (passages.join(large, "key", "left_semi").select("id", "words", "first")
+               .mapInArrow(cut, "id bigint, at int, first bigint, window binary"))
     least = windows.groupBy("window").agg(F.min("first").alias("least"))
     return sharded.union(windows.join(least, "window").select("id", "at", F.array("least").alias("firsts")))
 
@@ -188,7 +214,7 @@ def _without(text: str, covered: np.ndarray) -> str:
     return b"".join([*out, data[end:]]).decode()
 
 
-def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_words: int = SHARD_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """`docs` with n_words, n_removed, kept_text and cut_text; doc_id is a whole number.
 
     kept_text has the words that stay, with one space between; cut_text is the text as it was, with only the others cut out.
@@ -198,7 +224,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_words: int =
     # A left join, as at the end, so that Spark shuffles the texts once and reads them twice.
     found = _shared_passages(texts.join(keys, "doc_id", "left"), size)
     distinct = settled(found.groupBy("id", "key", "words").agg(F.min("doc_id").alias("first")))
-    firsts = _first_documents(distinct, size, shard_words)
+    firsts = _first_documents(distinct, size, shard_bytes)
     earlier = F.transform("firsts", lambda f, i: F.when(f < F.col("doc_id"), F.col("start") + F.col("at") + i))
     repeated = (found.select("id", "doc_id", "start").join(firsts, "id")
                 .select("doc_id", F.array_compact(earlier).alias("starts")).where(F.size("starts") > 0)

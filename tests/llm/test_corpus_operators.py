@@ -267,14 +267,22 @@ def test_common_phrase_in_many_contexts(spark):
     phrase = "all rights are reserved by the named owner"
     of = {i: " ".join([*(f"a{i % 150}x{k}" for k in range(9)), phrase, *(f"b{i % 70}x{k}" for k in range(9))]) for i in range(400)}
     docs = spark.createDataFrame(list(of.items()), DOC)
-    found = passages.remove_repeated_passages(docs, shard_words=200)
+    found = passages.remove_repeated_passages(docs, shard_bytes=1_600)
     assert rows(found.select("doc_id", "n_words", "n_removed", "kept_text")) == removed(of)
-    large = spark.createDataFrame([(i, 7, np.arange(i, i + 15, dtype="<u4").tobytes(), i) for i in range(40)],
+    large = spark.createDataFrame([(i, 7, " ".join(f"word{k}" for k in range(i, i + 15)).encode(), i) for i in range(40)],
                                   "id long, key long, words binary, first long")
-    firsts = passages._first_documents(large, 13, 200)
+    firsts = passages._first_documents(large, 13, 1_600)
     assert firsts.where("size(firsts) > 1").isEmpty() and firsts.count() == 120
 
 
+def test_long_words_are_told_apart(spark):
+    """Made-up texts whose seventh word is long and differs in its last letter only."""
+    text = lambda end: " ".join("x" * 100_000 + end if k == 6 else f"w{k}" for k in range(13))
+    of = {1: text("a"), 2: text("b"), 3: text("a"), 4: "\xff" + text("b")}
+    docs = spark.createDataFrame(list(of.items()), DOC)
+    assert {r.doc_id: r.n_removed for r in passages.remove_repeated_passages(docs).collect()} == {1: 0, 2: 0, 3: 13, 4: 0}
+
+
 def test_text_around_repeats_stays(spark):
     repeated = " ".join(f"w{k}" for k in range(15))
     docs = spark.createDataFrame([(1, repeated), (2, f"Title\n\n  first  line {repeated} end\n\tlast line\n")], DOC)
