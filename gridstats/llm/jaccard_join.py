@@ -250,8 +250,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     # The first document of a signature is never a later copy, since copies have all signatures in common.
     candidates = candidates.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     firsts = candidates.where("first <> doc_id").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = copies.union(settled(_similar(firsts, sets, percent)))
-    groups = component_ids(links)
+    groups = component_ids(copies.union(_similar(firsts, sets, percent)))
     # Documents that are too far from the first may be near another one: a second centre leaves few of them apart.
     apart = _apart(candidates, groups)
     if apart.isEmpty():
@@ -259,16 +258,20 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     centres = apart.groupBy("key").agg(F.min_by(F.struct("doc_id", "component_id"), F.xxhash64("doc_id")).alias("centre"))
     met = (apart.join(centres, "key").where("component_id <> centre.component_id")
            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
-    links = links.union(settled(_similar(met, sets, percent)))
-    groups = component_ids(links)
-    apart = _apart(apart, groups)
-    if apart.isEmpty():
-        return groups
+    links = settled(_similar(met, sets, percent))
+    if not links.isEmpty():
+        groups = _with_links(groups, links)
+        apart = _apart(apart, groups)
     left = apart.select("doc_id", "component_id").distinct()
     rare = settled(_rare_elements(sets.join(left, "doc_id", "left_semi"), percent).join(left, "doc_id")
                    .select(F.col("shingle").alias("key"), "doc_id", "component_id"))
-    more = settled(_similar(_across_groups(rare), sets, percent))
-    return groups if more.isEmpty() else component_ids(links.union(more))
+    links = settled(_similar(_across_groups(rare), sets, percent))
+    return groups if links.isEmpty() else _with_links(groups, links)
+
+
+def _with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that (a, b) in `links` make of `groups`."""
+    return component_ids(groups.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b")).union(links))
 
 
 def _apart(candidates: DataFrame, groups: DataFrame) -> DataFrame:
