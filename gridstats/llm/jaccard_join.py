@@ -228,7 +228,15 @@ def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _across_groups(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents of different groups that have a key in common, from rows (key, doc_id, component_id)."""
+    """Pairs (a, b) of documents of different groups that have a key in common, from distinct rows (key, doc_id, component_id).
+
+    The shingles of a common passage are keys of the same documents; one of them is enough.
+    """
+    digest = lambda salt: F.bit_xor(F.xxhash64("doc_id", F.lit(salt)))
+    members = rows.groupBy("key").agg(F.count("*").alias("n"), digest(0).alias("x"), digest(1).alias("y"),
+                                      F.min("component_id").alias("least"), F.max("component_id").alias("most"))
+    needed = members.where("least < most").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
+    rows = settled(rows.join(needed, "key", "left_semi"))
     groups = rows.select("key", "component_id").distinct()
     meeting = (groups.withColumnRenamed("component_id", "one").join(groups.withColumnRenamed("component_id", "other"), "key")
                .where("one < other"))
@@ -264,7 +272,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         apart = _apart(apart, groups)
     left = apart.select("doc_id", "component_id").distinct()
     rare = settled(_rare_elements(sets.join(left, "doc_id", "left_semi"), percent).join(left, "doc_id")
-                   .select(F.col("shingle").alias("key"), "doc_id", "component_id"))
+                   .select(F.col("shingle").alias("key"), "doc_id", "component_id").distinct())
     links = settled(_similar(_across_groups(rare), sets, percent))
     return groups if links.isEmpty() else _with_links(groups, links)
 
