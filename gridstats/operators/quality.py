@@ -88,9 +88,17 @@ def quarantine_bad_lines(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) ->
 
 
 def duplicate_readings(landing: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (NULL equals NULL, NaN equals NaN), with their size."""
+    """Groups of rows equal in every column (NULL equals NULL, NaN equals NaN), with their size.
+
+    Nearly all rows are unique, and grouping them would keep them all in memory.  So hashes are
+    counted first, and only rows whose hash occurs again are grouped.
+    """
     cols = landing.columns
-    return landing.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    row_hash = F.xxhash64(*cols)
+    again = (landing.select(row_hash.alias("again")).groupBy("again").agg(F.count(F.lit(1)).alias("n"))
+             .where(F.col("n") > 1).select("again"))
+    candidates = landing.join(again, row_hash == F.col("again"), "left_semi")
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
