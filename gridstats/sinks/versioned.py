@@ -8,6 +8,8 @@ n-1 is deterministic, which makes a replayed streaming batch harmless.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,16 +27,18 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/{_PREFIX}{version:010d}"
 
+    def _newest_first(self, below: int | None = None) -> Iterator[int]:
+        """The complete snapshots; each is looked at only when it is asked for."""
+        numbers = [int(n[len(_PREFIX):]) for n in fs.list_names(self.spark, self.root) if n.startswith(_PREFIX)]
+        for version in sorted((v for v in numbers if below is None or v < below), reverse=True):
+            if fs.exists(self.spark, f"{self._path(version)}/_SUCCESS"):
+                yield version
+
     def versions(self) -> list[int]:
-        out = []
-        for name in fs.list_names(self.spark, self.root):
-            if name.startswith(_PREFIX) and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+        return sorted(self._newest_first())
 
     def latest(self, below: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if below is None or v < below]
-        return vs[-1] if vs else None
+        return next(self._newest_first(below), None)
 
     def read_before(self, version: int) -> DataFrame:
         """The latest snapshot numbered below `version`; empty when there is none."""

@@ -10,6 +10,7 @@ rewrites the same snapshot.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridstats.operators.filters import filter_yearly_by_id
@@ -36,21 +37,13 @@ def yearly_stats_updates(landing_stream: DataFrame, folder: str = "/data/parquet
 def upsert_snapshot(table: VersionedTable, updates: DataFrame, keys: list[str], version: int) -> None:
     """Write snapshot `version`: the previous snapshot with `updates` replacing rows of the same keys.
 
-    The batch is cached first: it is read twice, and recomputing a stateful
-    batch would run its state update twice.
+    The batch is read once, since reading a stateful batch again runs its state update again.
     """
-    updates = updates.persist()
-    try:
-        _upsert(table, updates, keys, version)
-    finally:
-        updates.unpersist()
-
-
-def _upsert(table: VersionedTable, updates: DataFrame, keys: list[str], version: int) -> None:
     base = table.read_before(version)
-    cond = [base[k].eqNullSafe(updates[k]) for k in keys]
-    kept = base.join(updates.select(*keys), cond, "left_anti")
-    table.write(kept.unionByName(updates.select(*base.columns)), version)
+    values = F.struct(*[c for c in base.columns if c not in keys])
+    both = base.select(*keys, values.alias("values"), F.lit(0).alias("age")).unionByName(
+        updates.select(*keys, values.alias("values"), F.lit(1).alias("age")))
+    table.write(both.groupBy(*keys).agg(F.max_by("values", "age").alias("values")).select(*keys, "values.*"), version)
 
 
 def start_yearly_stats(landing_stream: DataFrame, checkpoint: str, table_root: str,

@@ -188,3 +188,12 @@ def test_monthly_means_count_a_replayed_ingest_batch_once(spark, monkeypatch):
     for _ in range(2):
         ingest.ingest_batch(lines(40.0, 60.0), 1, table, f"{root}/bad")
     assert means() == [40.0]
+
+
+def test_snapshot_of_few_rows_is_one_file_however_many_parts_the_batch_has(spark, tmp_path):
+    table = VersionedTable(spark, f"{tmp_path}/yearly", yearly.YEARLY_SCHEMA)
+    batch = spark.range(40).selectExpr("int(id) AS year", "'IT' AS zone_id", *[f"double(id) AS {c}" for c in yearly.YEARLY_SCHEMA.names[2:]])
+    for version in (1, 2):
+        yearly.upsert_snapshot(table, batch.repartition(40, "year"), yearly.KEYS, version)
+        assert table.read().count() == 40
+        assert len(table.read().inputFiles()) == 1
