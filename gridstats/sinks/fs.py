@@ -31,6 +31,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths that match a glob pattern, found with one call."""
+    return [s.getPath().toString() for s in filesystem(spark, pattern).globStatus(hadoop_path(spark, pattern)) or []]
+
+
+def move_new_files(spark: SparkSession, moves: list[tuple[str, str, int]]) -> None:
+    """Move files, given as (from, to, modification time in ms), to paths of one file system where nothing is yet."""
+    if not moves:
+        return
+    store, path = filesystem(spark, moves[0][1]), _jvm(spark).org.apache.hadoop.fs.Path
+    for src, dst, millis in moves:
+        target = path(dst)
+        if not store.rename(path(src), target):
+            raise OSError(f"rename to {dst} failed")
+        store.setTimes(target, int(millis), -1)
+
+
 def mkdirs(spark: SparkSession, folder: str) -> None:
     filesystem(spark, folder).mkdirs(hadoop_path(spark, folder))
 
