@@ -71,6 +71,28 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"rename to {dst} failed")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text file; a reader finds the old text or the new one, never a part."""
+    aside = f"{path}.new"
+    out = filesystem(spark, aside).create(hadoop_path(spark, aside), True)
+    try:
+        out.write(text.encode())
+    finally:
+        out.close()
+    replace_file(spark, aside, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a short file; None when it does not exist."""
+    if not exists(spark, path):
+        return None
+    file = filesystem(spark, path).open(hadoop_path(spark, path))
+    try:
+        return bytes(file.readAllBytes()).decode()
+    finally:
+        file.close()
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a temporary folder that the caller created in this run."""
     fs = filesystem(spark, folder)

@@ -9,6 +9,7 @@ leaves out is gone from the disk when the next change is written.  One writer at
 
 from __future__ import annotations
 
+import json
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ class PartitionedTable:
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: Column):
         self.spark, self.schema, self.part = spark, schema, part.cast("string")
         root = root.rstrip("/")
-        self.rows, self.pending, self.names = f"{root}/rows", f"{root}/pending/rows", f"{root}/pending/parts"
+        self.rows, self.pending, self.names = f"{root}/rows", f"{root}/pending/rows", f"{root}/pending/parts.json"
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The partitions that hold or would hold these rows."""
@@ -50,13 +51,11 @@ class PartitionedTable:
         self.finish()
 
     def _name(self, parts: list[str]) -> None:
-        self.spark.createDataFrame([(p,) for p in parts], f"{PART} string").coalesce(1).write.mode("overwrite").parquet(self.names)
+        fs.write_text(self.spark, self.names, json.dumps(parts))
 
     def finish(self) -> None:
         """Copy a complete pending change over its partitions."""
-        if not fs.exists(self.spark, f"{self.names}/_SUCCESS"):
-            return
-        parts = {r[0] for r in self.spark.read.schema(f"{PART} string").parquet(self.names).collect()}
+        parts = set(json.loads(fs.read_text(self.spark, self.names) or "[]"))
         if not parts:
             return
         pending = self._load(self.pending)

@@ -138,6 +138,17 @@ def test_interrupted_change_is_finished(spark, tmp_path, monkeypatch):
     assert as_set(PointStore(spark, str(tmp_path)).read()) == as_set(latest_points(w))
 
 
+def test_looking_for_an_interrupted_change_takes_no_job(spark, tmp_path):
+    store, context = PointStore(spark, str(tmp_path)), spark.sparkContext
+    store.merge(writes(spark))
+    context.setJobGroup("looking", "looking for an interrupted change")
+    try:
+        store.points.finish()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("looking")
+
+
 def test_each_line_is_sent_once(spark, tmp_path):
     """A made-up sender that keeps its lines in files, as it runs on the executors."""
     out = tmp_path / "received"
