@@ -181,10 +181,11 @@ INGEST_COLUMNS = ["file_path", "line_no", "country", "year", *READINGS_COLUMNS[2
 
 def ingest_rows(lines: DataFrame, folder: str = DEFAULT_CSV_FOLDER) -> tuple[DataFrame, DataFrame]:
     """Typed rows of valid time, and quarantined lines of invalid time, from CSV lines."""
-    return _split_by_time(parsed_csv(lines, folder, keep_line=True))
+    return split_by_time(parsed_csv(lines, folder, keep_line=True))
 
 
-def _split_by_time(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_time(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of valid time, and the lines of the others, from the output of `parsed_csv`."""
     good = parsed.where(F.col("ts").isNotNull()).select(*INGEST_COLUMNS)
     bad = parsed.where(F.col("ts").isNull()).select("file_path", "line_no", "line")
     return good, bad
@@ -215,7 +216,7 @@ def ingest_csv_to_parquet(spark: SparkSession, lines: DataFrame, table: str, qua
     folder = folder or DEFAULT_CSV_FOLDER
     # Lines are read and parsed once; what a lost executor held is parsed again.
     parsed = parsed_csv(lines, folder, keep_line=True).persist(StorageLevel.DISK_ONLY)
-    good, bad = _split_by_time(parsed)
+    good, bad = split_by_time(parsed)
     # Rebalance by partition keys: adaptive execution splits a hot country
     # over several tasks and merges small ones, so files come out even-sized.
     try:

@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.storagelevel import StorageLevel
 
-from gridstats.plans.jobs import INGEST_COLUMNS, ingest_rows
+from gridstats.plans.jobs import INGEST_COLUMNS, split_by_time
 from gridstats.schema import SHORT_NAMES, SHORT_TYPES
 from gridstats.sinks import fs
 from gridstats.sources import DEFAULT_CSV_FOLDER
+from gridstats.sources.csv import parsed_csv
 from gridstats.sources.text import number_lines
 
 BATCH_COL = "ingest_batch"
@@ -54,8 +56,9 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
         return
     if "line_no" not in batch.columns:
         batch = number_lines(batch)
-    batch = batch.persist()
-    good, bad = ingest_rows(batch, folder)
+    # Lines are parsed once for both outputs; what a lost executor held is parsed again.
+    parsed = parsed_csv(batch, folder, keep_line=True).persist(StorageLevel.DISK_ONLY)
+    good, bad = split_by_time(parsed)
     stamp = F.lit(batch_id).cast("long").alias(BATCH_COL)
     staged = f"{table.rstrip('/')}/{STAGING}/{batch_id}"
     (good.hint("rebalance", "country", "year").write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -63,7 +66,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: str, quarantine: str,
     (bad.select("*", stamp).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COL).parquet(quarantine))
     fs.replace_file(spark, staged, committed)
-    batch.unpersist()
+    parsed.unpersist()
 
 
 def start_incremental_ingest(lines_stream: DataFrame, checkpoint: str, table: str, quarantine: str,

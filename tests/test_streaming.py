@@ -55,6 +55,13 @@ def test_replayed_ingest_batch_changes_nothing(spark):
     assert ingest.read_ingested(spark, f"{root}/table").count() == first > 0
 
 
+def test_lines_of_a_batch_are_parsed_once_for_both_outputs(spark, tmp_path, monkeypatch):
+    split, kept = ingest.split_by_time, []
+    monkeypatch.setattr(ingest, "split_by_time", lambda parsed: kept.append(parsed.storageLevel.useDisk) or split(parsed))
+    ingest.ingest_batch(dirty_lines(spark), 0, f"{tmp_path}/table", f"{tmp_path}/q")
+    assert kept == [True]
+
+
 def test_published_snapshot_replay(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="gridstats-snap-"), yearly.YEARLY_SCHEMA)
     row = lambda y, z, v: (y, z, v, v, v, v, v, v)
