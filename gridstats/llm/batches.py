@@ -54,7 +54,8 @@ def hashed_words(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     for row in words:
         flat[at : at + len(row)] = row
         at += len(row)
-    return (pd.util.hash_array(flat) if len(flat) else np.empty(0, np.uint64)), counts
+    # Looking up equal words first would take longer than hashing each of them.
+    return (pd.util.hash_array(flat, categorize=False) if len(flat) else np.empty(0, np.uint64)), counts
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:

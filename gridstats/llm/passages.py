@@ -19,8 +19,8 @@ no automaton: its windows are compared one by one, dealt out by the whole window
 from __future__ import annotations
 
 import hashlib
-import re
 from collections.abc import Hashable, Iterable, Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,6 @@ from gridstats.llm.components import settled, shared_keys
 
 ANCHOR_WORDS = 6
 SHARD_BYTES = 1_200_000  # of the distinct passages in one automaton
-_WORD = re.compile(rb"[^ \t-\r]+")
 
 
 class SuffixAutomaton:
@@ -58,19 +57,22 @@ class SuffixAutomaton:
         return copy
 
     def add(self, sequence: list[Hashable], document: int) -> None:
+        after, link, length, first = self.next, self.link, self.length, self.first
         last = 0
         for symbol in sequence:
-            if symbol in self.next[last]:
-                last = self._split(last, symbol, self.next[last][symbol])
-            else:
-                at, new = last, self._state(self.length[last] + 1, 0, {})
-                while at >= 0 and symbol not in self.next[at]:
-                    self.next[at][symbol] = new
-                    at = self.link[at]
+            to = after[last].get(symbol)
+            if to is None:
+                at, to = last, self._state(length[last] + 1, 0, {})
+                while at >= 0 and symbol not in after[at]:
+                    after[at][symbol] = to
+                    at = link[at]
                 if at >= 0:
-                    self.link[new] = self._split(at, symbol, self.next[at][symbol])
-                last = new
-            self.first[last] = min(self.first[last], document)
+                    link[to] = self._split(at, symbol, after[at][symbol])
+            elif length[to] != length[last] + 1:
+                to = self._split(last, symbol, to)
+            last = to
+            if document < first[last]:
+                first[last] = document
 
     def finish(self) -> None:
         """Passes each state's first document on to the shorter texts that end the same way."""
@@ -80,19 +82,20 @@ class SuffixAutomaton:
 
     def first_documents(self, sequence: list[Hashable], size: int) -> list[int]:
         """For each run of `size` symbols, the smallest document that has it; 2**62 for none."""
+        after, link, length, first = self.next, self.link, self.length, self.first
         state, matched, out = 0, 0, []
-        for i, symbol in enumerate(sequence):
-            while state and symbol not in self.next[state]:
-                state = self.link[state]
-                matched = self.length[state]
-            if symbol in self.next[state]:
-                state, matched = self.next[state][symbol], matched + 1
-            while state and self.length[self.link[state]] >= size:  # longer matches say no more about this run
-                state = self.link[state]
-                matched = self.length[state]
-            if i >= size - 1:
-                out.append(self.first[state] if matched >= size else 1 << 62)
-        return out
+        for symbol in sequence:
+            to = after[state].get(symbol)
+            while to is None and state:
+                state = link[state]
+                matched, to = length[state], after[state].get(symbol)
+            if to is not None:
+                state, matched = to, matched + 1
+            while state and length[link[state]] >= size:  # longer matches say no more about this run
+                state = link[state]
+                matched = length[state]
+            out.append(first[state] if matched >= size else 1 << 62)
+        return out[size - 1 :]
 
 
 def anchored_passages(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -118,9 +121,8 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
 LONG_WORD = 40  # bytes; longer words are compared by a digest, so that they take no more room than others
 
 
-def comparable_words(text: str | None) -> list[bytes]:
-    """The words of a text, with a 128-bit digest in place of each long one.  No word can look like a digest: it starts with a byte that UTF-8 lacks."""
-    words = split_words(text)
+def comparable_words(words: list[bytes]) -> list[bytes]:
+    """The words, with a 128-bit digest in place of each long one.  No word can look like a digest: it starts with a byte that UTF-8 lacks."""
     if max(map(len, words), default=0) > LONG_WORD:
         words = [w if len(w) <= LONG_WORD else b"\xff" + hashlib.md5(w).hexdigest().encode() for w in words]
     return words
@@ -134,8 +136,8 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            texts = part.column("text").to_pylist()
-            hashes, counts = hashed_words([split_words(t) for t in texts])
+            split = [split_words(t) for t in part.column("text").to_pylist()]
+            hashes, counts = hashed_words(split)
             key, start, windows, row = anchored_passages(hashes, counts, size)
             shared = np.zeros(len(key), bool)
             ends = np.searchsorted(row, np.arange(part.num_rows), "right").tolist()
@@ -147,7 +149,7 @@ def _shared_passages(docs: DataFrame, size: int) -> DataFrame:
             words, of, last = [], [], -1
             for i, a, n in zip(row.tolist(), start.tolist(), windows.tolist()):
                 if i != last:
-                    of, last = comparable_words(texts[i]), i
+                    of, last = comparable_words(split[i]), i
                 words.append(b" ".join(of[a : a + n + size - 1]))
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(len(key), pa.int64()), part.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
@@ -205,7 +207,9 @@ def _first_documents(passages: DataFrame, size: int, shard_bytes: int) -> DataFr
 def _without(text: str, covered: np.ndarray) -> str:
     """The text without its covered words and the white space within runs of them; all else stays as it is."""
     data, out, end = text.encode(), [], 0
-    spans = np.array([m.span() for m in _WORD.finditer(data)])
+    letters = np.frombuffer(data, np.uint8)
+    in_word = (letters != 32) & ((letters < 9) | (letters > 13))
+    spans = np.flatnonzero(np.diff(np.r_[False, in_word, False])).reshape(-1, 2)
     edges = np.flatnonzero(np.diff(np.r_[False, covered, False].astype(np.int8))).reshape(-1, 2)
     for a, b in zip(spans[edges[:, 0], 0].tolist(), spans[edges[:, 1] - 1, 1].tolist()):
         out.append(data[end:a])
@@ -247,7 +251,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 13, shard_bytes: int =
                     np.add.at(edges, at, 1)
                     np.add.at(edges, at + size, -1)
                     covered = np.cumsum(edges)[:-1] > 0
-                    words = [w for w, c in zip(words, covered) if not c]
+                    words = list(compress(words, (~covered).tolist()))
                     cut_texts[-1] = _without(text, covered)
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
