@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from gridstats.llm.batches import hashed_words, mix, text_slices, window_hashes
 from gridstats.llm.components import component_ids, settled, shared_keys
@@ -124,6 +123,7 @@ def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return _shingled(docs, words, "key bigint, doc_id bigint", make)
 
 
+BUCKET_BITS = 18  # of a shingle's hash tell its bucket, where shingles are counted
 HASH_BYTES = 5  # of each shingle in a comparison: enough to tell apart those of two documents
 
 
@@ -200,49 +200,71 @@ def _copies(sets: DataFrame) -> DataFrame:
     return digests.join(first.select("digest", "a"), "digest").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
 
 
-def _elements(sets: DataFrame) -> DataFrame:
-    """doc_id, size and each shingle of the sets."""
+def _values(part: pa.RecordBatch) -> np.ndarray:
+    """The shingle hashes of all sets in `part`, one set after the other."""
+    return _unpacked(np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint8))
+
+
+def _bucket(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def _bucket_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all sets fall into each bucket: for a shingle, at least the number of sets that have it."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "shingles", 1 << 20):
-            sizes = part.column("size").to_numpy()
-            rows = part.select(["doc_id", "size"]).take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
-            shingles = _unpacked(np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint8))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(shingles.view(np.int64))], ["doc_id", "size", "shingle"])
+        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        for part in text_slices(batches, "shingles"):
+            counts += np.bincount(_bucket(_values(part)), minlength=len(counts))
+        filled = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(counts[filled])], ["bucket", "n"])
 
-    return sets.select("doc_id", "size", "shingles").mapInArrow(run, "doc_id bigint, size bigint, shingle bigint")
+    found = sets.select("shingles").mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    counts[found.column("bucket").to_numpy()] = found.column("n").to_numpy()
+    return counts
 
 
 def _rare_elements(sets: DataFrame, percent: int) -> DataFrame:
-    """(doc_id, shingle) such that similar sets have one of them in common.
+    """(doc_id, shingle): the shingles of each set that can be the rarest one it shares with a similar set.
 
-    With shingles ordered from rare to frequent, all that two similar sets share lies at or after the
-    rarest one shared, and that is at least `percent` of either set.  Documents that only share a common
-    passage have too little after any shingle, and so none of these.
+    With shingles ordered from rare to frequent, all that two sets share lies at or after the rarest one
+    shared.  So each shingle, given as its hash and the set's size, also limits the size of such a similar set:
+    `most`.  Any order does, as long as it is the same for all sets, so counts by bucket are enough to put
+    the shingles of common passages last.
     """
-    elements = _elements(sets)
-    shared = elements.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    onwards = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle")))
-    return (elements.join(shared, "shingle").withColumn("onwards", onwards)
-            .where(100 * F.col("onwards") >= percent * F.col("size")).select("doc_id", "shingle"))
+    counts = _bucket_counts(sets)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "shingles", 1 << 20):
+            sizes, values = part.column("size").to_numpy(), _values(part)
+            row, n = np.repeat(np.arange(len(sizes)), sizes), counts[_bucket(values)]
+            order = np.lexsort((values, n, row))
+            size, onwards = sizes[row], np.cumsum(sizes)[row] - np.arange(len(values))
+            most = np.minimum((100 + percent) * onwards // percent - size, 100 * size // percent)
+            use = (n[order] > 1) & (100 * most >= percent * size)
+            shingle = pa.StructArray.from_arrays([pa.array(values[order][use].view(np.int64)), pa.array(size[use]), pa.array(most[use])],
+                                                 ["hash", "size", "most"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row[use])), shingle], ["doc_id", "shingle"])
+
+    return sets.select("doc_id", "size", "shingles").mapInArrow(
+        run, "doc_id bigint, shingle struct<hash: bigint, size: bigint, most: bigint>")
 
 
 def _across_groups(rows: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents of different groups that have a key in common, from distinct rows (key, doc_id, component_id).
+    """Pairs (a, b) of documents of different groups that may be similar, from rows (key, doc_id, component_id).
 
-    The shingles of a common passage are keys of the same documents; one of them is enough.
+    Keys are shingles as `_rare_elements` gives them.  Few shingles of a set allow for a similar one of its size or
+    above, and only these are looked up among those of all others.
     """
-    digest = lambda salt: F.bit_xor(F.xxhash64("doc_id", F.lit(salt)))
-    members = rows.groupBy("key").agg(F.count("*").alias("n"), digest(0).alias("x"), digest(1).alias("y"),
-                                      F.min("component_id").alias("least"), F.max("component_id").alias("most"))
-    needed = members.where("least < most").groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key")
-    rows = settled(rows.join(needed, "key", "left_semi"))
-    groups = rows.select("key", "component_id").distinct()
-    meeting = (groups.withColumnRenamed("component_id", "one").join(groups.withColumnRenamed("component_id", "other"), "key")
-               .where("one < other"))
-    side = lambda group, name: rows.select("key", F.col("component_id").alias(group), F.col("doc_id").alias(name))
-    return (meeting.join(side("one", "x"), ["key", "one"]).join(side("other", "y"), ["key", "other"])
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+    rows = rows.select("key.*", "doc_id", "component_id")
+    mixed = (rows.groupBy("hash").agg(F.min("component_id").alias("least"), F.max("component_id").alias("most"))
+             .where("least < most").select("hash"))
+    rows = settled(rows.join(settled(mixed), "hash", "left_semi"))
+    return rows.where("most >= size").alias("x").join(rows.alias("y"), F.expr("""
+        x.hash = y.hash AND x.component_id <> y.component_id AND x.size <= y.most AND y.size <= x.most
+        AND (x.size < y.size OR x.size = y.size AND x.doc_id < y.doc_id)""")).select(
+            F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -272,7 +294,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         apart = _apart(apart, groups)
     left = apart.select("doc_id", "component_id").distinct()
     rare = settled(_rare_elements(sets.join(left, "doc_id", "left_semi"), percent).join(left, "doc_id")
-                   .select(F.col("shingle").alias("key"), "doc_id", "component_id").distinct())
+                   .withColumnRenamed("shingle", "key"))
     links = settled(_similar(_across_groups(rare), sets, percent))
     return groups if links.isEmpty() else _with_links(groups, links)
 

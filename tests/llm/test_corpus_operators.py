@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -18,6 +19,7 @@ from gridstats.llm import (
     chat_format, exact_search, jaccard_join, language_codes, merge_dropout, packing, passages, queries, quality_rules,
     surrogates, url_filter,
 )
+from gridstats.llm.components import settled
 from tests.conftest import data_root
 
 DOC = "doc_id long, text string"
@@ -333,6 +335,25 @@ def test_a_common_passage_makes_no_pairs(spark):
     assert groups == {n + more: 90 if n == 150 else n for n in range(200) for more in (0, 1_000)}
 
 
+def test_copies_just_too_different_make_no_pairs(spark):
+    """Made-up texts: 200 with three words of their own in a common text, two of them with the same ones but for one."""
+    made = {n: " ".join(f"w{i}" if i % 50 != 20 else f"x{i}of{n if n != 150 or i > 100 else 90}" for i in range(150)) for n in range(200)}
+    sets = jaccard_join._sets(spark.createDataFrame(list(made.items()), DOC), 3)
+    rare = jaccard_join._rare_elements(sets, 90).selectExpr("shingle AS key", "doc_id", "doc_id AS component_id")
+    assert rows(jaccard_join._across_groups(rare)) == [(90, 150)]
+
+
+def test_settled_tables_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {str(disk.getAllFiles().apply(i)) for i in range(disk.getAllFiles().size())}
+    before = files()
+    assert len(settled(spark.range(1_000).groupBy("id").count()).collect()) == 1_000
+    deadline = time.monotonic() + 20
+    while (left := {f for f in files() - before if "shuffle_" in f}) and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_pipeline(spark, odd):
     docs = load(spark, odd, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
