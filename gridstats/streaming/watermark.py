@@ -1,7 +1,9 @@
 """Monthly means that close once event time has moved past the month.
 
 The watermark is the latest reading time seen minus an allowed lateness.
-Per file country and month, a stateful step sums both measures; when the
+Rows are first summed by file country and month within each part of a
+micro-batch, so that few of them reach the state.  Per country and month, a
+stateful step adds these sums; when the
 watermark passes the end of the month, an event-time timeout emits the
 month's final means once and drops its state.  Readings that arrive for a
 month already closed are dropped.  Spark itself drops every row older than its
@@ -63,9 +65,9 @@ def _make_close_months(month_ms: int = MONTH_MS):
         for pdf in batches:
             if closed:
                 continue
-            c += float(pdf["carbon_direct"].sum())
-            f += float(pdf["cfe_pct"].sum())
-            n += len(pdf)
+            c += float(pdf["carbon_sum"].sum())
+            f += float(pdf["cfe_sum"].sum())
+            n += int(pdf["n"].sum())
         if closed or n == 0:
             return
         if state.exists:
@@ -77,13 +79,32 @@ def _make_close_months(month_ms: int = MONTH_MS):
     return close_months
 
 
+PARTIAL_SCHEMA = "country string, period string, latest bigint, carbon_sum double, cfe_sum double, n bigint"
+
+
+def _make_partial_sums():
+    def total(values):
+        return values.sum()
+
+    def partial_sums(frames):
+        for frame in frames:
+            yield frame.groupby(["country", "period"], sort=False, dropna=False).agg(
+                latest=("time", "max"), carbon_sum=("carbon_direct", total), cfe_sum=("cfe_pct", total), n=("time", "size")
+            ).reset_index()
+
+    return partial_sums
+
+
 def closed_month_updates(readings_stream: DataFrame, lateness: str = "14 days") -> DataFrame:
     """The stateful stream of closed months: final means of each file country and month."""
     rows = filter_monthly(readings_stream).select(
-        "country", month_key("ts").alias("period"), utc_instant("ts").alias("event_time"),
+        "country", month_key("ts").alias("period"), F.unix_micros(utc_instant("ts")).alias("time"),
         "carbon_direct", "cfe_pct",
-    ).withWatermark("event_time", f"{lateness} {MONTH_MS} milliseconds")
-    return rows.groupBy("country", "period").applyInPandasWithState(
+    )
+    # The latest time of a month's rows stands for all of them: they are late together, by the end of the month.
+    sums = (rows.mapInPandas(_make_partial_sums(), PARTIAL_SCHEMA).withColumn("event_time", F.timestamp_micros("latest"))
+            .withWatermark("event_time", f"{lateness} {MONTH_MS} milliseconds"))
+    return sums.groupBy("country", "period").applyInPandasWithState(
         _make_close_months(), CLOSED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 

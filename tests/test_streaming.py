@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from gridstats.plans.jobs import INGEST_COLUMNS, ingest_rows
 from gridstats.schema import LINES_SCHEMA, PARQUET_LANDING_SCHEMA
 from gridstats.sinks.versioned import VersionedTable
-from gridstats.streaming import ingest, yearly
+from gridstats.streaming import ingest, watermark, yearly
 from gridstats.streaming.sources import file_stream
 from tests.test_dirty_csv import dirty_lines
 
@@ -167,6 +168,13 @@ def test_watermark_closes_months_and_drops_late_rows(spark):
     assert closed == [("IT", "2021_01", 30.0, 50.0, 3)]
 
 
+def test_rows_of_a_month_are_summed_before_they_reach_the_state():
+    rows = pd.DataFrame({"country": ["IT", "FR", "IT"], "period": ["2021_01"] * 3, "time": [5, 7, 3],
+                         "carbon_direct": [1.0, 8.0, 2.0], "cfe_pct": [10.0, 80.0, 20.0]})
+    (sums,) = watermark._make_partial_sums()([rows])
+    assert sums.values.tolist() == [["IT", "2021_01", 5, 3.0, 30.0, 2], ["FR", "2021_01", 7, 8.0, 80.0, 1]]
+
+
 def test_monthly_means_count_a_replayed_ingest_batch_once(spark, monkeypatch):
     from gridstats.schema import HEADER_LINE
     from gridstats.sinks import fs
