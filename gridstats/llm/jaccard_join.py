@@ -19,6 +19,7 @@ count as one.  Equal rows are copies of each other.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridstats.llm.batches import hashed_words, mix, text_slices, window_hashes
-from gridstats.llm.components import component_ids, settled, shared_keys
+from gridstats.llm.components import component_ids, result_only, settled, shared_keys
 
 SMALL = 150  # sets below this size get more selective signatures
 
@@ -115,14 +116,33 @@ def shingle_counts(docs: DataFrame, words: int) -> DataFrame:
         [ids, pa.array(np.bincount(row, minlength=n), pa.int64())], ["doc_id", "n_shingles"]))
 
 
-def _signature_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _signature_rows(docs: DataFrame, words: int, percent: int, part: int, parts: int) -> DataFrame:
+    """Signatures and the documents that have them; of all signatures, one of `parts` equal parts."""
+
     def make(ids, values, row, n):
         found, of = signatures(values, row, n, percent)
+        own = found % np.uint64(parts) == part
+        found, of = found[own], of[own]
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), ids.take(pa.array(of))], ["key", "doc_id"])
 
     return _shingled(docs, words, "key bigint, doc_id bigint", make)
 
 
+@result_only
+def _shared_signatures(docs: DataFrame, words: int, percent: int, part: int, parts: int) -> DataFrame:
+    return shared_keys(_signature_rows(docs, words, percent, part, parts))
+
+
+def _candidates(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(key, doc_id, first) of the signatures that documents share.
+
+    The less similar sets may be, the more signatures they have.  These are then looked through in parts,
+    since all of them at once would take several times the room of the texts.
+    """
+    parts = max(1, (100 - percent) // 10)
+    return reduce(DataFrame.union, [_shared_signatures(docs, words, percent, part, parts) for part in range(parts)])
+
+
 BUCKET_BITS = 18  # of a shingle's hash tell its bucket, where shingles are counted
 HASH_BYTES = 5  # of each shingle in a comparison: enough to tell apart those of two documents
 
@@ -177,8 +197,12 @@ def _joined(pairs: DataFrame, sets: DataFrame, columns: list[str], test) -> Data
     return pairs.join(side("b"), "b").join(side("a"), "a").mapInArrow(compare, "a bigint, b bigint")
 
 
+@result_only
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar.  Sketches, far shorter than sets, first rule out most of the others."""
+    """The pairs (a, b) whose sets are similar.
+
+    Sketches, far shorter than sets, first rule out most of the others.  Only the sets of pairs that are left are shuffled.
+    """
 
     def may_be(x, y) -> bool:
         least = _least_difference(*(np.frombuffer(s, np.uint8) for _, s in (x, y)))
@@ -190,7 +214,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         common = int((both[1:] == both[:-1]).sum())
         return 100 * common >= percent * (len(both) - common)
 
-    return _joined(settled(_joined(pairs, sets, ["size", "sketch"], may_be)), sets, ["shingles"], are)
+    pairs = settled(_joined(pairs, sets, ["size", "sketch"], may_be))
+    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return _joined(pairs, settled(sets.select("doc_id", "shingles").join(members, "doc_id", "left_semi")), ["shingles"], are)
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -267,13 +293,14 @@ def _across_groups(rows: DataFrame) -> DataFrame:
             F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
+@result_only
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, component_id) of documents that link with another: the smallest doc_id that links lead to.
 
     Two documents link when 100 * common shingles >= percent * all shingles of both.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    candidates = settled(shared_keys(_signature_rows(rows, words, percent)))
+    candidates = _candidates(rows, words, percent)
     members = candidates.select("doc_id").distinct()
     sets = settled(_sets(rows.join(members, "doc_id", "left_semi"), words))
     copies = settled(_copies(sets))
@@ -288,14 +315,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     centres = apart.groupBy("key").agg(F.min_by(F.struct("doc_id", "component_id"), F.xxhash64("doc_id")).alias("centre"))
     met = (apart.join(centres, "key").where("component_id <> centre.component_id")
            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
-    links = settled(_similar(met, sets, percent))
+    links = _similar(met, sets, percent)
     if not links.isEmpty():
         groups = _with_links(groups, links)
         apart = _apart(apart, groups)
     left = apart.select("doc_id", "component_id").distinct()
     rare = settled(_rare_elements(sets.join(left, "doc_id", "left_semi"), percent).join(left, "doc_id")
                    .withColumnRenamed("shingle", "key"))
-    links = settled(_similar(_across_groups(rare), sets, percent))
+    links = _similar(_across_groups(rare), sets, percent)
     return groups if links.isEmpty() else _with_links(groups, links)
 
 

@@ -7,6 +7,7 @@ import itertools
 import os
 import re
 import time
+import urllib.parse
 import zlib
 
 import numpy as np
@@ -20,6 +21,7 @@ from gridstats.llm import (
     surrogates, url_filter,
 )
 from gridstats.llm.components import settled
+from gridstats.session import checkpoint_dir
 from tests.conftest import data_root
 
 DOC = "doc_id long, text string"
@@ -354,6 +356,16 @@ def test_settled_tables_leave_no_shuffle_files(spark):
     assert not left
 
 
+def test_near_duplicates_leave_one_table(spark):
+    """Tables of signatures and shingles, larger than the texts, go as soon as the groups are known."""
+    folder = os.path.join(urllib.parse.urlparse(checkpoint_dir(spark)).path, "gridstats")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    text = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(1, text), (2, text), (3, f"{text} more"), (4, text[100:]), (5, "something else")], DOC)
+    assert rows(jaccard_join.near_duplicate_groups(docs).select("doc_id", "component_id")) == [(1, 1), (2, 1), (3, 1), (4, 1)]
+    assert len(set(os.listdir(folder)) - before) == 1
+
+
 def test_pipeline(spark, odd):
     docs = load(spark, odd, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
