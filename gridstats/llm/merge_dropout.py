@@ -8,8 +8,9 @@ seed gives the same segmentation on every run and machine, and another seed (for
 another epoch) changes them all.  Rate 0 gives the model's usual pieces.
 
 Merges never cross from a letter to a following space, so words are encoded
-one by one.  Their usual pieces are remembered with the merges that lead to them; only
-where the hash skips one of these is a word encoded anew.  Characters without a piece become bytes.
+one by one.  Their usual pieces, which the model's own library finds, are remembered with the merges
+that lead to them.  Where the hash skips some of these, the pieces without them are looked up, and found only
+once for each word and set of skipped merges.  Characters without a piece become bytes.
 A null text has null pieces; an empty one has none.
 """
 
@@ -46,6 +47,7 @@ class PieceModel:
     ranks: np.ndarray  # by id: 0 merges first
     byte_ids: np.ndarray
     texts: list[bytes]
+    library: sentencepiece.SentencePieceProcessor
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -59,7 +61,7 @@ class PieceModel:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 ids[piece], texts[i] = i, piece.replace(SPACE, " ").encode()
         scores = np.array([model.get_score(i) for i in range(n)])
-        return cls(ids, np.unique(-scores, return_inverse=True)[1].astype(np.int64), byte_ids, texts)
+        return cls(ids, np.unique(-scores, return_inverse=True)[1].astype(np.int64), byte_ids, texts, model)
 
     @cached_property
     def merges(self) -> tuple[np.ndarray, np.ndarray]:
@@ -91,13 +93,26 @@ class MergeEncoder(dict):
 
     A word begins with a space or a line break, or is the rest of a text that has neither; see `split_text`.
     Missing words are encoded together: a row for each, which merges one pair a step.
+    What decides on merges is a key for each word or, as a row for each word, the merges to skip.
     """
 
     def __init__(self, model: PieceModel, rate: float, key: int) -> None:
         super().__init__()
         self.model, self.least = model, np.uint64(int(rate * (1 << 24)))
-        self.paths: dict[str, np.ndarray] = {}  # by word: rank and place of each merge without dropout
+        self.paths: dict[str, bytes] = {}  # by word: rank and place of each merge without dropout, as 64-bit numbers
+        self.variants: dict[tuple[str, bytes], tuple[bytes, bytes]] = {}  # pieces and merges by word and skipped merges
         self.key = np.uint64(key)
+        # No merge reaches past a usual piece, so each piece has the same merges in all words.
+        pieces, merges = [p for p in model.ids if len(p) > 1], []
+        found = self._encoded([p.replace(SPACE, " ") for p in pieces], np.full((len(pieces), 1), -1), merges)
+        self.merges, self.sizes = [np.empty(0, np.int64)] * len(model.texts), np.zeros(len(model.texts), np.int64)
+        for piece, i in model.ids.items():
+            self.sizes[i] = len(piece) == 1
+        for piece, ids, own in zip(pieces, found, merges):
+            if len(ids) == 4:
+                self.merges[model.ids[piece]], self.sizes[model.ids[piece]] = own, len(piece)
+        self.ends = np.cumsum([0, *map(len, self.merges)])
+        self.merges = np.concatenate(self.merges)
 
     def learn(self, words: set[str]) -> None:
         """Remembers the usual pieces of words, and the merges that lead to them."""
@@ -105,26 +120,62 @@ class MergeEncoder(dict):
         if len(self) + len(missing) > WORDS_KEPT:
             self.clear(), self.paths.clear()
             missing = list(words)
-        least, self.least = self.least, np.uint64(0)
-        merges: list[list[np.ndarray]] = []
-        for word, ids in zip(missing, self._encoded(missing, np.zeros(len(missing), np.uint64), merges)):
+        plain = [w for w in missing if w[0] == " " and len(w) > 1 and SPACE not in w]
+        if plain:
+            found = self.model.library.encode([w[1:] for w in plain])  # which puts a space before each
+            counts = np.array(list(map(len, found)))
+            ids, word = np.array(list(chain.from_iterable(found)), np.int64), np.repeat(np.arange(len(plain)), counts)
+            sizes, ends = self.sizes[ids], np.cumsum(counts)
+            total = np.r_[0, np.cumsum(sizes)]
+            whole = total[ends] - total[ends - counts] == np.array(list(map(len, plain)))
+            whole &= np.bincount(word[sizes == 0], minlength=len(plain)) == 0
+            place = total[:-1] - total[ends - counts][word]
+            steps = self.ends[ids + 1] - self.ends[ids]
+            at = np.arange(steps.sum()) - np.repeat(np.cumsum(steps) - steps - self.ends[ids], steps)
+            merges, pieces = (self.merges[at] + np.repeat(place, steps)).tobytes(), ids.astype("<i4").tobytes()
+            bounds = 8 * np.r_[0, np.cumsum(steps)][np.r_[0, ends]]
+            for w, ok, a, b, c, d in zip(plain, whole.tolist(), *(x.tolist() for x in (4 * (ends - counts), 4 * ends, bounds[:-1], bounds[1:]))):
+                if ok:
+                    self[w], self.paths[w] = pieces[a:b], merges[c:d]
+        missing, merges = [w for w in missing if w not in self], []
+        for word, ids in zip(missing, self._encoded(missing, np.full((len(missing), 1), -1), merges)):
             self[word] = ids
-        self.least = least
-        for word, path in zip(missing, merges):
-            self.paths[word] = path
+        self.paths.update(zip(missing, (path.tobytes() for path in merges)))
+
+    def _learn_variants(self, variants: set[tuple[str, bytes]]) -> None:
+        missing = [v for v in variants if v not in self.variants]
+        if len(self.variants) + len(missing) > WORDS_KEPT:
+            self.variants.clear()
+            missing = list(variants)
+        counts = np.array([len(skipped) // 8 for _, skipped in missing], np.int64)
+        skipped, merges = np.full((len(missing), counts.max(initial=0)), -1), []
+        skipped[np.arange(skipped.shape[1]) < counts[:, None]] = np.frombuffer(b"".join(s for _, s in missing), np.int64)
+        for variant, ids, path in zip(missing, self._encoded([w for w, _ in missing], skipped, merges), merges):
+            self.variants[variant] = ids, path.tobytes()
 
     def encode(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """The pieces of words, each with the choices of its own key."""
         self.learn(set(words))
         keys = keys ^ self.key
         out = list(map(self.__getitem__, words))
-        if self.least and words:
-            paths = list(map(self.paths.__getitem__, words))
-            row = np.repeat(np.arange(len(words)), list(map(len, paths)))
-            merges = np.concatenate(paths)
-            again = np.unique(row[self._skipped(keys[row], merges >> 32, merges & _LOW)])
-            for i, ids in zip(again.tolist(), self._encoded([words[i] for i in again], keys[again])):
-                out[i] = ids
+        left, before, paths = np.arange(len(words)), [b""] * len(words), list(map(self.paths.__getitem__, words))
+        while self.least and len(left):
+            row = np.repeat(np.arange(len(left)), np.array(list(map(len, paths))) // 8)
+            merges = np.frombuffer(b"".join(paths), np.int64)
+            skipped = self._skipped(keys[left][row], merges >> 32, merges & _LOW)
+            again, starts = np.unique(row[skipped], return_index=True)
+            first = merges[skipped][starts].tobytes()  # those after it may not come up without it
+            variants, rows = [], []
+            for n, (i, at) in enumerate(zip(again.tolist(), left[again].tolist())):
+                if len(words[at]) > SHORT:
+                    out[at] = self._alone([words[at]], keys[at : at + 1])[0]
+                else:
+                    variants.append((words[at], before[i] + first[8 * n : 8 * n + 8])), rows.append(at)
+            self._learn_variants(set(variants))
+            found = list(map(self.variants.__getitem__, variants))
+            for at, (ids, _) in zip(rows, found):
+                out[at] = ids
+            left, before, paths = np.array(rows, np.int64), [s for _, s in variants], [path for _, path in found]
         return out
 
     def _encoded(self, words: list[str], keys: np.ndarray, merges: list | None = None) -> list[bytes]:
@@ -148,7 +199,9 @@ class MergeEncoder(dict):
         return out
 
     def _skipped(self, keys: np.ndarray, ranks: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Whether the keyed hash drops a merge of this rank whose left part begins at this place of the word."""
+        """Whether the keyed hash, or the row of merges to skip, drops a merge of this rank whose left part begins at this place of the word."""
+        if keys.ndim == 2:
+            return (keys == (ranks << 32 | places)[:, None]).any(1)
         return mix(keys + ranks.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + places.astype(np.uint64)) >> np.uint64(40) < self.least
 
     def _characters(self, word: str) -> list[int]:
@@ -250,8 +303,9 @@ def encode_texts(docs: DataFrame, model: PieceModel, rate: float = 0.1, seed: in
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"), F.xxhash64(F.col(id_col), F.lit(seed)).alias("key"))
     id_type = rows.schema[id_col].dataType.simpleString()
 
+    encoder = MergeEncoder(model, rate, seed)
+
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = MergeEncoder(model, rate, seed)
         for part in text_slices(batches, "text"):
             texts = part.column("text").to_pylist()
             words = [split_text(t) if t else [] for t in texts]

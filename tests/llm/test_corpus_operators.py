@@ -162,6 +162,15 @@ def test_a_word_has_many_segmentations():
         assert found == encode([word] * len(keys), keys) and len(set(found)) > (1 if word == " a" else 4)
 
 
+def test_segmentations_are_found_once(monkeypatch):
+    model = merge_dropout.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder, keys = merge_dropout.MergeEncoder(model, 0.1, 0), merge_dropout.mix(np.arange(6_000, dtype=np.uint64))
+    some = [" segmentation", " of", "\nlines", " straße", "   ", " a▁b"] * 1_000
+    expected, encoded, together = encoder._together(some, keys), [], encoder._together
+    monkeypatch.setattr(encoder, "_together", lambda words, *rest: encoded.extend(words) or together(words, *rest))
+    assert encoder.encode(some, keys) == expected and len(encoded) < 300
+
+
 def test_packing(spark, odd, made_up):
     from tokenizers import Tokenizer
 
